@@ -14,9 +14,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitloom.session import shared_root
+
 _ROW_BITS = 33
 
 
+def _fix(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in the shared folder so that partition-derived columns
+    keep their values in every branch that reads them, and a lost executor
+    costs a re-read instead of a recomputation."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _parts(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
@@ -40,9 +50,9 @@ def with_position(
     ranged = df.repartitionByRange(_parts(df), *keys).sortWithinPartitions(*keys)
     mid = F.monotonically_increasing_id()
     tagged = ranged.withColumn("_pos_mid", mid)
-    tagged = tagged.withColumn("_pos_part", F.shiftright(F.col("_pos_mid"), _ROW_BITS)).withColumn(
+    tagged = _fix(tagged.withColumn("_pos_part", F.shiftright(F.col("_pos_mid"), _ROW_BITS)).withColumn(
         "_pos_row", F.col("_pos_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    )
+    ))
     counts = tagged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
     w = Window.orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -87,11 +97,12 @@ def running_extreme(
     keys = list(group) + list(order)
     k = F.col(key) if isinstance(key, str) else key
     ranged = df.withColumn("_rx_k", k).repartitionByRange(_parts(df), *keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("_rx_part", F.spark_partition_id())
+    tagged = _fix(ranged.withColumn("_rx_part", F.spark_partition_id()))
     local = Window.partitionBy(*group, "_rx_part").orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
-    pair = F.struct(F.col("_rx_k").alias("k"), F.col(value).alias("v"))
+    # Rows without a key do not compete; min() skips the null pair.
+    pair = F.when(F.col("_rx_k").isNotNull(), F.struct(F.col("_rx_k").alias("k"), F.col(value).alias("v")))
     tagged = tagged.withColumn("_rx_upto", F.min(pair).over(upto)).withColumn("_rx_before", F.min(pair).over(before))
     per_part = tagged.groupBy(*group, "_rx_part").agg(F.min(pair).alias("_rx_pmin"))
     prior = Window.partitionBy(*group).orderBy("_rx_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -346,3 +346,32 @@ def stratified_fold_assignment(spark: SparkSession, base: str, k: int = 3, seed:
     """Folds spreading every digit as evenly as possible."""
     rows = labeled_vectors(spark, base).select("id", "label")
     return stratified_folds(rows, "id", "label", k, seed).select("id", "label", "fold")
+
+
+# Reference SQL (DuckDB dialect) for image validation and the label merge.
+IMAGE_VALIDATION_SQL = """
+WITH i AS (SELECT DISTINCT image_id, width, height, pixels FROM image_pixels),
+     c AS (SELECT image_id, pixels,
+                  CASE WHEN pixels IS NULL THEN 'missing'
+                       WHEN len(pixels) <> width * height THEN 'length'
+                       WHEN NOT list_bool_and(list_transform(pixels, lambda v: v BETWEEN 0 AND 255)) THEN 'range'
+                  END AS reason
+           FROM i),
+     v AS (SELECT image_id, pixels, min(image_id) OVER (PARTITION BY pixels) AS first_id
+           FROM c WHERE reason IS NULL)
+SELECT c.image_id, c.reason IS NULL AS valid, c.reason, CAST(len(c.pixels) AS INTEGER) AS n_values,
+       CASE WHEN c.reason IS NULL THEN len(list_filter(c.pixels, lambda x: x <> 0)) END AS ink,
+       CASE WHEN v.first_id < c.image_id THEN v.first_id END AS dup_of
+FROM c LEFT JOIN v ON v.image_id = c.image_id
+"""
+
+IMAGE_LABEL_UPSERT_SQL = """
+WITH e AS (SELECT DISTINCT * FROM image_labels WHERE image_id IN (SELECT image_id FROM image_pixels)),
+     u AS (SELECT * FROM e WHERE digit BETWEEN 0 AND 9),
+     best AS (SELECT image_id, digit, labeled_at,
+                     row_number() OVER (PARTITION BY image_id ORDER BY labeled_at DESC, label_id DESC) AS rn FROM u),
+     n AS (SELECT image_id, count(*) AS n_labels FROM e GROUP BY image_id),
+     d AS (SELECT image_id, count(DISTINCT digit) AS n_digits FROM u GROUP BY image_id)
+SELECT best.image_id, best.digit, best.labeled_at, n.n_labels, d.n_digits, d.n_digits > 1 AS conflict
+FROM best JOIN n USING (image_id) JOIN d USING (image_id) WHERE rn = 1
+"""

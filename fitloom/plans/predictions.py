@@ -158,3 +158,77 @@ def prediction_late_report(spark: SparkSession, base: str) -> DataFrame:
         (F.col("n_late") / F.col("n_rows")).alias("late_share"),
         F.floor(F.col("_max_delay") / F.lit(MICROS_PER_SECOND)).cast("bigint").alias("max_delay_seconds"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the reports return; the tests compare the Spark jobs with them.
+MODEL_ACCURACY_SQL = """
+WITH p AS (SELECT DISTINCT * FROM prediction_log)
+SELECT model_id,
+       count(*) FILTER (WHERE label IS NOT NULL AND prediction IS NOT NULL) AS n_scored,
+       count(*) FILTER (WHERE label IS NULL OR prediction IS NULL) AS n_skipped,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END)
+           FILTER (WHERE label IS NOT NULL AND prediction IS NOT NULL) AS accuracy,
+       1 - avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END)
+           FILTER (WHERE label IS NOT NULL AND prediction IS NOT NULL) AS error
+FROM p GROUP BY model_id
+"""
+
+MODEL_RMSE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM prediction_log WHERE label IS NOT NULL AND prediction IS NOT NULL),
+     m AS (SELECT DISTINCT model_id FROM prediction_log)
+SELECT m.model_id, count(p.pred_id) AS n_scored,
+       sqrt(avg((p.prediction - p.label) * (p.prediction - p.label))) AS rmse,
+       avg(p.prediction - p.label) AS bias
+FROM m LEFT JOIN p ON p.model_id = m.model_id GROUP BY m.model_id
+"""
+
+MODEL_CONFUSION_MATRIX_SQL = """
+WITH p AS (SELECT DISTINCT * FROM prediction_log)
+SELECT model_id, label, prediction, count(*) AS n FROM p
+WHERE model_id IN ('failure_gbt_v7', 'glyph_ovr_v1') AND label IS NOT NULL AND prediction IS NOT NULL
+GROUP BY ALL
+"""
+
+MODEL_CLASS_RECALL_SQL = """
+WITH p AS (SELECT DISTINCT * FROM prediction_log
+           WHERE model_id IN ('failure_gbt_v7', 'glyph_ovr_v1') AND label IS NOT NULL AND prediction IS NOT NULL),
+     c AS (SELECT model_id, label AS class_value FROM p UNION SELECT model_id, prediction FROM p),
+     n AS (SELECT c.model_id, c.class_value,
+                  count(*) FILTER (WHERE p.label = c.class_value) AS n_true,
+                  count(*) FILTER (WHERE p.prediction = c.class_value) AS n_predicted,
+                  count(*) FILTER (WHERE p.label = c.class_value AND p.prediction = c.class_value) AS n_correct
+           FROM c JOIN p ON p.model_id = c.model_id GROUP BY c.model_id, c.class_value)
+SELECT model_id, class_value, n_true, n_predicted, n_correct,
+       CASE WHEN n_true > 0 THEN n_correct / n_true END AS recall,
+       CASE WHEN n_predicted > 0 THEN n_correct / n_predicted END AS precision
+FROM n
+"""
+
+MODEL_DAILY_METRICS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM prediction_log)
+SELECT model_id, CAST(scored_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE label IS NOT NULL AND prediction IS NOT NULL) AS n_scored,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END)
+           FILTER (WHERE label IS NOT NULL AND prediction IS NOT NULL) AS accuracy,
+       sqrt(avg((prediction - label) * (prediction - label))) AS rmse
+FROM p GROUP BY ALL
+"""
+
+RESCORED_SAMPLES_SQL = """
+WITH p AS (SELECT DISTINCT * FROM prediction_log)
+SELECT model_id, sample_id, count(*) AS n_scores, count(DISTINCT prediction) AS n_predictions,
+       min(scored_at) AS first_scored_at, max(scored_at) AS last_scored_at,
+       count(DISTINCT prediction) <= 1 AS agree
+FROM p GROUP BY model_id, sample_id HAVING count(*) > 1
+"""
+
+PREDICTION_LATE_REPORT_SQL = """
+WITH p AS (SELECT DISTINCT * FROM prediction_log),
+     d AS (SELECT *, epoch_us(logged_at) - epoch_us(scored_at) AS delay FROM p)
+SELECT model_id, CAST(logged_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE delay > 3600000000) AS n_late,
+       count(*) FILTER (WHERE delay > 3600000000) / count(*) AS late_share,
+       CAST(floor(max(delay) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY ALL
+"""

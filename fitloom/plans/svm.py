@@ -273,3 +273,16 @@ def kfold_assignment(spark: SparkSession, base: str, dataset: str = "grid_load",
     """Cross-validation fold of every valid sample of ``dataset``."""
     samples = dataset_samples(spark, base, dataset).select("sample_id")
     return kfold(samples, "sample_id", k, seed)
+
+
+# Reference SQL (DuckDB dialect): delivery statistics per LIBSVM file.
+SVM_FILE_LOADS_SQL = """
+WITH per_line AS (
+    SELECT dataset, file_name, line_no, count(*) AS n, count(DISTINCT line_id) AS ids,
+           count(DISTINCT line) > 1 AS differ, min(loaded_at) AS f, max(loaded_at) AS l
+    FROM svm_lines GROUP BY ALL)
+SELECT dataset, file_name, sum(n) AS rows, sum(ids) AS line_ids, count(*) AS lines, max(ids) AS max_copies,
+       max(ids) > 1 AS reloaded, min(f) AS first_loaded, max(l) AS last_loaded,
+       count(*) FILTER (WHERE differ) AS conflicting_lines
+FROM per_line GROUP BY ALL
+"""

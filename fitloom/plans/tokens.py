@@ -122,3 +122,19 @@ def hashed_bucket_collisions(spark: SparkSession, base: str, num_features: int =
     bucketed = term_bucket(token_counts(spark, base), "term", num_features)
     return bucketed.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n_terms"), F.sum("count").alias("n_tokens"))
+
+
+# Reference SQL (DuckDB dialect) for per-topic term statistics.
+TERM_DOCUMENT_FREQUENCY_SQL = """
+WITH d AS (SELECT DISTINCT ON (doc_id) doc_id, topic, terms FROM token_docs
+           WHERE topic IS NOT NULL AND terms IS NOT NULL),
+     t AS (SELECT doc_id, topic, unnest(terms) AS term FROM d)
+SELECT topic, term, count(DISTINCT doc_id) AS docs, count(*) AS occurrences
+FROM t WHERE term IS NOT NULL GROUP BY topic, term
+"""
+
+TOPIC_LABEL_INDEX_SQL = """
+WITH d AS (SELECT DISTINCT ON (doc_id) doc_id, topic FROM token_docs WHERE topic IS NOT NULL),
+     c AS (SELECT topic, count(*) AS count FROM d GROUP BY topic)
+SELECT topic, count, CAST(row_number() OVER (ORDER BY count DESC, topic) - 1 AS INTEGER) AS index FROM c
+"""
