@@ -100,12 +100,16 @@ def trial_stream_best(spark: SparkSession, base: str, source: str | None = None,
     """Best single settled trial of every search from the trial-log stream."""
     trials = _source(spark, base, "trial_log", source, max_files).dropDuplicates(["trial_id"])
     ok = trials.where(F.col("status") == "ok")
-    tail = [F.col("finished_at"), F.col("trial_id"), F.col("candidate"), F.col("fold")]
+    # Ties go to the earliest finish (a missing finish time last), then the
+    # smaller trial_id; an attempt without a score never holds the best.
+    finished = F.coalesce(F.col("finished_at"), F.lit("9999-12-31 23:59:59").cast("timestamp"))
+    tail = [finished.alias("finished"), F.col("trial_id"), F.col("candidate"), F.col("fold")]
+    scored = F.col("score").isNotNull()
     agg = ok.groupBy("search_id").agg(
         F.min("metric").alias("metric"),
         F.count(F.lit(1)).alias("n_ok"),
-        F.min(F.struct(F.col("score").alias("key"), F.col("score"), *tail)).alias("lowest"),
-        F.min(F.struct((-F.col("score")).alias("key"), F.col("score"), *tail)).alias("highest"),
+        F.min(F.when(scored, F.struct(F.col("score").alias("key"), F.col("score"), *tail))).alias("lowest"),
+        F.min(F.when(scored, F.struct((-F.col("score")).alias("key"), F.col("score"), *tail))).alias("highest"),
     )
     root = _state(spark, "trial_stream_best", state)
     table = f"{root}/best"
