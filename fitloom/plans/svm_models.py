@@ -257,3 +257,33 @@ def refit_best_from_log(spark: SparkSession, base: str, search: str = "forest_ra
         [(search, top["candidate"], top["params"], n_train, rep["n_test"], rep["rmse"], rep["label_std"])],
         "search_id string, candidate bigint, params string, n_train bigint, n_test bigint, test_rmse double, "
         "label_std double")
+
+
+def svm_libsvm_round_trip(spark: SparkSession, base: str, dataset: str = "equipment_failure") -> DataFrame:
+    """Write a dataset's valid samples as LIBSVM files with Spark's writer,
+    read them back with Spark's LIBSVM reader, and compare per label value
+    the sample count, non-zero entries and value sums of both sides.
+    Explicit zeros do not survive the file format; vectors are equal with
+    absent slots counting as 0."""
+    from fitloom.functions.vectors import vector_parts
+    from fitloom.sources.libsvm import read_libsvm, write_libsvm
+
+    samples = training_samples(spark, base, [dataset])
+    width = samples.select(vector_parts("features")["size"].alias("w")).agg(F.max("w")).first()[0] or 0
+    path = f"{run_folder(spark, 'svm_libsvm_round_trip')}/libsvm"
+    write_libsvm(samples, path)
+    back = read_libsvm(spark, path, num_features=width)
+
+    def summary(df, side):
+        p = vector_parts("features")
+        return df.groupBy("label").agg(
+            F.count(F.lit(1)).alias(f"n_{side}"),
+            F.sum(F.size(F.filter(p["values"], lambda v: v != 0))).alias(f"nonzero_{side}"),
+            F.sum(F.aggregate(p["values"], F.lit(0.0), lambda a, v: a + v)).alias(f"value_sum_{side}"),
+        )
+
+    joined = summary(samples, "written").join(summary(back, "read"), "label", "full")
+    same = ((F.col("n_written") == F.col("n_read")) & (F.col("nonzero_written") == F.col("nonzero_read"))
+            & (F.abs(F.col("value_sum_written") - F.col("value_sum_read")) <= 1e-9 * (F.abs(F.col("value_sum_written")) + 1)))
+    return joined.select("label", "n_written", "n_read", "nonzero_written", "nonzero_read",
+                         "value_sum_written", "value_sum_read", F.coalesce(same, F.lit(False)).alias("same"))

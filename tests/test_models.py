@@ -44,3 +44,8 @@ def test_bayes_tuning_never_repeats(spark, sf001):
     assert len(points) == len(set(points)) == 8
     assert all(2 <= t <= 25 and 2 <= d <= 6 and 15 <= b <= 30 for t, d, b in points)
     assert sum(r["is_best"] for r in rows) == 1
+
+
+def test_libsvm_round_trip_is_exact(spark, sf001):
+    rows = svm_models.svm_libsvm_round_trip(spark, sf001).collect()
+    assert rows and all(r["same"] for r in rows)
