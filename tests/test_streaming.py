@@ -77,3 +77,16 @@ def test_trial_stream_best(spark, odd):
         F.count(F.lit(1)).alias("n"), F.min("metric").alias("m"), F.min("score").alias("lo"), F.max("score").alias("hi"))
     for r in want.collect():
         assert got[r["search_id"]] == (r["n"], r["hi"] if r["m"] == "accuracy" else r["lo"])
+
+
+def test_stream_scoring_matches_batch_preview(spark, sf001):
+    from fitloom.plans import svm_models
+
+    preview = svm_models.svm_score_preview(spark, sf001, limit=None).collect()
+    labels = sorted({r["label"] for r in preview})
+    streamed = {r["sample_id"]: r["predicted_label"] for r in jobs.svm_stream_scoring(spark, sf001).collect()}
+    model, _, _ = svm_models.fit_gbt_classification(spark, sf001, "equipment_failure", 42)
+    index_labels = [float(x) for x in model.stages[0].labels]
+    assert preview and set(index_labels) >= set(labels)
+    for r in preview:
+        assert streamed[r["sample_id"]] == index_labels[int(r["prediction"])]
