@@ -219,6 +219,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS,
     return net
 
 
+def _judge(batch: pa.RecordBatch, reader: _Reader) -> tuple[np.ndarray, np.ndarray]:
+    """The scores of a batch, and which reach the threshold of their language."""
+    scores = reader.score([t.as_py() or "" for t in batch["text"]])
+    return scores, scores >= np.array([reader.net.thresholds.get(lang, 0.5) for lang in batch["lang"].to_pylist()])
+
+
 def score_toxicity(docs: DataFrame, net: TextNet) -> DataFrame:
     """doc_id, ``score`` (0 to 1, higher is more toxic) and ``toxic`` of every whole text.
 
@@ -231,15 +237,25 @@ def score_toxicity(docs: DataFrame, net: TextNet) -> DataFrame:
     def score(batches):
         reader = _Reader(shared.value)
         for batch in batches:
-            scores = reader.score([t.as_py() or "" for t in batch["text"]])
-            least = np.array([shared.value.thresholds.get(lang, 0.5) for lang in batch["lang"].to_pylist()])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(scores), pa.array(scores >= least)], ["doc_id", "score", "toxic"])
+            scores, toxic = _judge(batch, reader)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores), pa.array(toxic)], ["doc_id", "score", "toxic"])
 
     columns = docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string"))
     return columns.mapInArrow(score, "doc_id long, score double, toxic boolean")
 
 
+def drop_toxic(docs: DataFrame, net: TextNet) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``score_toxicity`` does not call toxic."""
+    shared = docs.sparkSession.sparkContext.broadcast(net)
+
+    def keep(batches):
+        reader = _Reader(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array(~_judge(batch, reader)[1]))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """A toxicity score for every document, from a network fitted on the labelled ones."""
     docs = read_table(spark, base, "documents", ["doc_id", "text", "lang"])
