@@ -21,10 +21,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +36,10 @@ _PIECE = 24
 #: Bytes of text in a bucket, on average, and positions hashed at a time.
 BUCKET_BYTES, _STEP = 4_000_000, 1 << 15
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_RUNS = "part int, bucket int, digit long, doc_id long, run binary, rows array<int>, starts array<int>, ends array<int>"
-_SPANS = "bucket int, row int, start int, end int"
+_DIGITS = "part int, bucket int, digits binary"
+_RUNS = "part int, bucket int, digits binary, docs binary, sizes binary, counts binary, starts binary, text binary"
+_SPANS = "bucket int, starts binary, sizes binary"
+_KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
 
 
 def _first_digits(data: np.ndarray) -> np.ndarray:
@@ -88,17 +91,42 @@ class _Bucket:
         return digits[starts], np.searchsorted(self.begins, starts, side="right") - 1, starts, ends
 
 
+def _pack(values: list[int] | np.ndarray) -> bytes:
+    """Whole numbers as compressed differences, which are short for sorted ones."""
+    return zstandard.compress(np.diff(np.asarray(values, np.int64), prepend=0).tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.int64).cumsum()
+
+
 def _column(table: pa.Table, name: str) -> np.ndarray:
     """The numbers packed in a binary column, row after row."""
-    return np.frombuffer(b"".join(table[name].to_pylist()), np.int64)
+    return np.concatenate([np.zeros(0, np.int64), *map(_unpack, table[name].to_pylist())])
 
 
 def _packed(groups: np.ndarray, values: np.ndarray) -> tuple[list[int], list[bytes]]:
-    """``values`` sorted into one byte string for each group."""
+    """``values`` sorted and packed for each group."""
     order = np.lexsort((values, groups))
     groups, values = groups[order], values[order]
     keys, at = np.unique(groups, return_index=True)
-    return keys.tolist(), [part.tobytes() for part in np.split(values, at[1:])] if len(keys) else []
+    return keys.tolist(), [_pack(part) for part in np.split(values, at[1:])] if len(keys) else []
+
+
+def _table(ddl: str, rows: list[tuple]) -> pa.Table:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "string": pa.string()}
+    fields = [c.split() for c in ddl.split(", ")]
+    columns = zip(*rows) if rows else [()] * len(fields)
+    return pa.table({name: pa.array(column, kinds[kind]) for (name, kind), column in zip(fields, columns)})
+
+
+def _joined(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same places as disjoint spans in order."""
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    fresh = np.concatenate([[True], starts[1:] > ends[:-1]])[:len(starts)]
+    first = np.flatnonzero(fresh)
+    return starts[first], ends[np.append(first[1:], len(starts)) - 1] if len(first) else ends
 
 
 def _sort_windows(runs: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
@@ -146,103 +174,110 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     def digits_of(table: pa.Table) -> pa.Table:
         digits = np.unique(_Bucket(table).runs()[0])
-        part, packed = _packed(digits % parts, digits)
-        bucket = [table["bucket"][0].as_py()] * len(part)
-        return pa.table({"part": pa.array(part, pa.int32()), "bucket": pa.array(bucket, pa.int32()), "digits": pa.array(packed, pa.binary())})
+        bucket = table["bucket"][0].as_py()
+        return _table(_DIGITS, [(part, bucket, packed) for part, packed in zip(*_packed(digits % parts, digits))])
 
     def shared_digits(table: pa.Table) -> pa.Table:
-        digits = _column(table, "digits")
-        bucket = np.repeat(table["bucket"].to_numpy(), pc.binary_length(table["digits"]).to_numpy() // 8)
+        held = [_unpack(x) for x in table["digits"].to_pylist()]
+        digits, bucket = np.concatenate(held), np.repeat(table["bucket"].to_numpy(), [len(x) for x in held])
         order = np.argsort(digits, kind="stable")
         digits, bucket = digits[order], bucket[order]
         same = digits[1:] == digits[:-1]
         shared = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-        bucket, packed = _packed(bucket[shared], digits[shared])
-        return pa.table({"bucket": pa.array(bucket, pa.int32()), "digits": pa.array(packed, pa.binary())})
+        return _table(_DIGITS, [(0, *row) for row in zip(*_packed(bucket[shared], digits[shared]))])
 
     def open_runs(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not left.num_rows:
+            return _table(_RUNS, [])
+        bucket, held = left["bucket"][0].as_py(), _Bucket(left)
+        digit, row, start, end = held.runs()
+        abroad = np.isin(digit, _column(right, "digits"))
+        order = np.lexsort((row, digit))
+        edge = np.flatnonzero(np.concatenate([[True], np.diff(digit[order]) != 0])[:len(digit)])
+        last = np.append(edge[1:], len(digit)) - 1 if len(edge) else edge
+        near = np.zeros(len(digit), bool)
+        near[order] = np.repeat(row[order][last] > row[order][edge], last - edge + 1)
+        raw, kept = held.data.tobytes(), np.flatnonzero(abroad | near)
+        groups: dict[bytes, list[tuple[int, int]]] = {}  # equal runs: document and start of each
+        key: dict[bytes, int] = {}
+        for doc, n, a, b in zip(held.ids[row[kept]].tolist(), digit[kept].tolist(), start[kept].tolist(), end[kept].tolist()):
+            run = raw[a:b + WIDTH]
+            groups.setdefault(run, []).append((doc, a))
+            key[run] = n
+        variants = Counter(key.values())
+        away = set(digit[abroad].tolist())
+        asked: dict[int, list] = {}
+        settled = []
+        for run in sorted(groups, key=key.__getitem__):
+            own, n = groups[run], key[run]
+            first = own[0][0]  # a bucket's documents are in order
+            settled += [(a, a + len(run)) for doc, a in own if doc > first]
+            if n in away or variants[n] > 1:
+                asked.setdefault(n % parts, []).append((n, first, run, [a for doc, a in own if doc == first]))
         rows = []
-        if left.num_rows:
-            bucket, held = left["bucket"][0].as_py(), _Bucket(left)
-            digit, row, start, end = held.runs()
-            abroad = np.isin(digit, _column(right, "digits"))
-            order = np.lexsort((row, digit))
-            near = np.zeros(len(digit), bool)
-            same = digit[order][1:] == digit[order][:-1]
-            edge = np.flatnonzero(np.concatenate([[True], ~same]))[:len(digit)]
-            if len(digit):
-                several = row[order][np.append(edge[1:], len(digit)) - 1] > row[order][edge]
-                near[order] = np.repeat(several, np.diff([*edge, len(digit)]))
-            raw, ids, begins = held.data.tobytes(), held.ids.tolist(), held.begins.tolist()
-            groups: dict[bytes, list[int]] = {}
-            kept = np.flatnonzero(abroad | near)
-            for i, a, b in zip(kept.tolist(), start[kept].tolist(), end[kept].tolist()):
-                groups.setdefault(raw[a:b + WIDTH], []).append(i)
-            variants: dict[int, int] = {}
-            for own in groups.values():
-                variants[int(digit[own[0]])] = variants.get(int(digit[own[0]]), 0) + 1
-            settled: list[tuple[int, int, int]] = []
-            for run, own in groups.items():
-                first, key = ids[int(row[own[0]])], int(digit[own[0]])
-                places = [(int(row[i]), int(start[i]) - begins[int(row[i])], int(end[i]) - begins[int(row[i])] + WIDTH) for i in own]
-                settled += [p for p in places if ids[p[0]] > first]
-                if abroad[own[0]] or variants[key] > 1:
-                    rows.append((key % parts, bucket, key, first, run, *map(list, zip(*(p for p in places if ids[p[0]] == first)))))
-            if settled:
-                rows.append((bucket % parts, bucket, None, None, None, *map(list, zip(*settled))))
-        kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), *[pa.list_(pa.int32())] * 3]
-        names = [c.split()[0] for c in _RUNS.split(", ")]
-        return pa.table({n: pa.array(c, k) for n, c, k in zip(names, zip(*rows) if rows else [()] * 8, kinds)})
+        for part, runs in asked.items():
+            digits, docs_of, texts_of, places = zip(*runs)
+            rows.append((part, bucket, _pack(digits), _pack(docs_of), _pack([len(t) for t in texts_of]), _pack([len(p) for p in places]),
+                         _pack([a for p in places for a in p]), zstandard.compress(b"".join(texts_of), 1)))
+        if settled:
+            starts, ends = _joined(*np.array(settled).T)
+            rows.append((bucket % parts, bucket, None, None, _pack(ends - starts), None, _pack(starts), None))
+        return _table(_RUNS, rows)
 
     def repeated_spans(table: pa.Table) -> pa.Table:
-        bucket, doc, digit = table["bucket"].to_pylist(), table["doc_id"].to_pylist(), table["digit"].to_pylist()
-        places = [list(zip(*p)) for p in zip(*(table[c].to_pylist() for c in ("rows", "starts", "ends")))]
-        runs: dict[bytes, list[int]] = {}
-        spans = []
-        for i, run in enumerate(table["run"].to_pylist()):
-            if run is None:
-                spans += [(bucket[i], *p) for p in places[i]]
-            else:
-                runs.setdefault(run, []).append(i)
-        variants: dict[int, list[bytes]] = {}
+        spans: dict[int, list[tuple[int, int]]] = {}
+        runs: dict[bytes, list[tuple[int, int, list[int]]]] = {}  # document, bucket and starts of each equal run
+        key: dict[bytes, int] = {}
+        for r in table.to_pylist():
+            sizes, starts = _unpack(r["sizes"]).tolist(), _unpack(r["starts"]).tolist()
+            if r["text"] is None:
+                spans.setdefault(r["bucket"], []).extend((a, a + n) for a, n in zip(starts, sizes))
+                continue
+            text, at, place = zstandard.decompress(r["text"]), 0, 0
+            for n, doc, size, count in zip(*(_unpack(r[c]).tolist() for c in ("digits", "docs", "sizes", "counts"))):
+                run = text[at:at + size]
+                runs.setdefault(run, []).append((doc, r["bucket"], starts[place:place + count]))
+                key[run] = n
+                at, place = at + size, place + count
+        variants = Counter(key.values())
+        unlike = [run for run in runs if variants[key[run]] > 1]
         for run, own in runs.items():
-            first = min(doc[i] for i in own)
-            spans += [(bucket[i], *p) for i in own if doc[i] > first for p in places[i]]
-            variants.setdefault(digit[own[0]], []).append(run)
-        unlike = [run for group in variants.values() if len(group) > 1 for run in group]
+            first = min(own)[0]
+            for doc, bucket, starts in own:
+                if doc > first:
+                    spans.setdefault(bucket, []).extend((a, a + len(run)) for a in starts)
         if unlike:
-            firsts = np.array([min(doc[i] for i in runs[run]) for run in unlike])
+            firsts = np.array([min(runs[run])[0] for run in unlike])
             for run, first, found in zip(unlike, firsts.tolist(), _sort_windows(unlike, firsts)):
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], found.view(np.int8), [0]]))).reshape(-1, 2).tolist()
-                spans += [(bucket[i], row, start + a, start + b - 1 + WIDTH)
-                          for i in runs[run] if doc[i] == first for row, start, _ in places[i] for a, b in edges]
-        columns = zip(*spans) if spans else [()] * 4
-        return pa.table({n: pa.array(c, pa.int32()) for n, c in zip(("bucket", "row", "start", "end"), columns)})
+                if found.any():
+                    edges = np.flatnonzero(np.diff(np.concatenate([[0], found.view(np.int8), [0]]))).reshape(-1, 2).tolist()
+                    for doc, bucket, starts in runs[run]:
+                        if doc == first:
+                            spans.setdefault(bucket, []).extend((at + a, at + b - 1 + WIDTH) for at in starts for a, b in edges)
+        joined = {bucket: _joined(*np.array(own).T) for bucket, own in spans.items()}
+        return _table(_SPANS, [(bucket, _pack(starts), _pack(ends - starts)) for bucket, (starts, ends) in joined.items()])
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         out = []
         if left.num_rows:
             held = _Bucket(left)
-            begins = held.begins[right["row"].to_numpy()] if right.num_rows else np.zeros(0, np.int64)
-            cover = np.bincount(begins + right["start"].to_numpy(), minlength=len(held.data) + 1)
-            cover = cover - np.bincount(begins + right["end"].to_numpy(), minlength=len(held.data) + 1)
+            starts = _column(right, "starts")
+            cover = np.bincount(starts, minlength=len(held.data) + 1)
+            cover = cover - np.bincount(starts + _column(right, "sizes"), minlength=len(held.data) + 1)
             removed = np.cumsum(cover)[:-1] > 0
             for doc_id, begin, size in zip(held.ids.tolist(), held.begins.tolist(), held.sizes.tolist()):
                 own = removed[begin:begin + size]
                 kept = held.data[begin:begin + size][~own].tobytes()
                 spans = int((own[1:] & ~own[:-1]).sum()) + int(own[:1].sum())
                 out.append((doc_id, size, size - len(kept), spans, kept, hashlib.sha256(kept).hexdigest()))
-        kinds = [pa.int64()] * 4 + [pa.binary(), pa.string()]
-        names = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256")
-        return pa.table({n: pa.array(c, k) for n, c, k in zip(names, zip(*out) if out else [()] * 6, kinds)})
+        return _table(_KEPT, out)
 
     by_bucket = texts.groupBy("bucket")
-    digits = by_bucket.applyInArrow(digits_of, "part int, bucket int, digits binary")
-    shared = digits.groupBy("part").applyInArrow(shared_digits, "bucket int, digits binary")
+    digits = by_bucket.applyInArrow(digits_of, _DIGITS)
+    shared = digits.groupBy("part").applyInArrow(shared_digits, _DIGITS)
     runs = by_bucket.cogroup(shared.groupBy("bucket")).applyInArrow(open_runs, _RUNS)
     spans = runs.groupBy("part").applyInArrow(repeated_spans, _SPANS)
-    return by_bucket.cogroup(spans.groupBy("bucket")).applyInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+    return by_bucket.cogroup(spans.groupBy("bucket")).applyInArrow(cut, _KEPT)
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
