@@ -21,6 +21,8 @@ from fitloom.sources.tables import read_table
 #: Leading words that place a line in the tree, words that a line needs to be judged, and
 #: documents in which a template recurs.
 DEPTH, LEAST_WORDS, DOCUMENTS = 3, 4, 3
+#: Sets of templates and leaves up to this size are broadcast.
+BROADCAST_KEYS = 500_000
 #: Share of a template's words that must be fixed.
 FIXED = 0.6
 
@@ -34,9 +36,16 @@ def _spread(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _words(line: Column) -> Column:
-    """The words of a line, those with a digit as ``<*>``."""
-    return F.split(F.trim(F.regexp_replace(F.regexp_replace(line, r"\S*\d\S*", "<*>"), r"\s+", " ")), " ")
+def _masked(line: Column) -> Column:
+    """The line with words that hold a digit as ``<*>``."""
+    plain = F.trim(F.translate(line, "\t\r", "  "))
+    return F.when(plain.rlike(r"\d"), F.regexp_replace(plain, r"(?<!\S)[^\s\d]*+\d\S*", "<*>")).otherwise(plain)
+
+
+def _sized(keys: DataFrame) -> DataFrame:
+    """A small set of keys is broadcast, so that the lines need no shuffle; a large one is joined as it is."""
+    stored = keys.checkpoint()
+    return F.broadcast(stored) if stored.count() <= BROADCAST_KEYS else stored
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -48,17 +57,18 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     """
     shared_root(docs.sparkSession)
     lines = docs.where("text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    parsed = lines.select("doc_id", "line", "content", _words(F.col("content")).alias("words")).where(F.size("words") >= LEAST_WORDS)
-    placed = parsed.select(
-        "doc_id", "line", F.xxhash64("words").alias("template"), F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)).alias("leaf")
-    ).checkpoint()
-    exact = placed.join(_spread(placed, "template"), "template")
-
-    others = placed.join(exact.select("template").distinct(), "template", "left_anti")
-    busy = others.join(_spread(others, "leaf").select("leaf"), "leaf", "left_semi").select("doc_id", "line", "leaf")
+    masked = lines.select("doc_id", "line", _masked(F.col("content")).alias("content"))
+    words = 1 + F.length("content") - F.length(F.replace("content", F.lit(" ")))
+    leaf = F.xxhash64(words, F.substring_index("content", " ", DEPTH))
+    parsed = masked.where(words >= LEAST_WORDS).withColumns({"template": F.xxhash64("content"), "leaf": leaf})
+    placed = parsed.select("doc_id", "line", "template", "leaf").checkpoint()
+    repeated = _sized(_spread(placed, "template"))
+    exact = placed.join(repeated, "template")
+
+    busy = _sized(_spread(placed.join(repeated, "template", "left_anti"), "leaf").select("leaf"))
     fields = (
-        parsed.select("doc_id", "line", "words").join(busy, ["doc_id", "line"])
-        .select("doc_id", "line", "leaf", F.posexplode("words").alias("place", "word")).checkpoint()
+        parsed.join(busy, "leaf", "left_semi").join(repeated, "template", "left_anti")
+        .select("doc_id", "line", "leaf", F.posexplode(F.split("content", " ")).alias("place", "word")).checkpoint()
     )
     common = fields.select("leaf", "place", "word", "doc_id").distinct().groupBy("leaf", "place", "word").count().where(
         F.col("count") >= DOCUMENTS)

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,33 +26,77 @@ from fitloom.session import shared_root
 from fitloom.sources.tables import read_table
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-#: Distinct words whose ids one task remembers.
-_WORDS = 300_000
+#: Distinct words whose ids a worker remembers, and bytes of text whose new words it learns together.
+_WORDS, _TOGETHER = 1_000_000, 1_000_000
+_BLANKS = bytes.maketrans(b"\n\t\r", b"   ")
+#: Marks that the vocabulary always parts from a word before them.
+_MARKS = b".,;:!?*%$#&"
 
 
 class _Encoder:
     """Token ids as little-endian 32-bit bytes, word by word.
 
-    The vocabulary drops white space and never joins what it separates, so a
-    text's ids are those of its words in turn, and a word is encoded once.
+    The vocabulary folds case, drops white space and never joins what that
+    separates, so a text's ids are those of its words in turn.  New words are
+    encoded together: a word of letters ends with its only word-end token.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def __call__(self, text: str) -> bytes:
-        for blank in "\n\t\r":
-            text = text.replace(blank, " ")
-        words = text.split(" ")
-        new = list(set(words).difference(self.known))
-        if len(self.known) + len(new) > _WORDS:
-            self.known, new = {"": b""}, list(set(words) - {""})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.asarray(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.known: dict[bytes, bytes] = {b"": b""}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, new: set[bytes]) -> None:
+        stems = {}
+        for word in new:
+            stem = word.rstrip(_MARKS)
+            stems[word] = stem if stem.decode().isalpha() else word
+        letters, others = [], []
+        for part in {p for word, stem in stems.items() for p in (stem, word[len(stem):])}.difference(self.known):
+            (letters if part.decode().isalpha() else others).append(part)
+        if letters:
+            ids = self._ids(b" ".join(letters).decode())
+            cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+            if len(cuts) == len(letters):
+                raw = ids.tobytes()
+                self.known.update((w, raw[4 * a:4 * b]) for w, a, b in zip(letters, [0, *cuts], cuts))
+            else:
+                others += letters
+        self.known.update((w, self._ids(w.decode()).tobytes()) for w in others)
+        self.known.update((w, self.known[stem] + self.known[w[len(stem):]]) for w, stem in stems.items() if stem != w)
+
+    def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text in turn; new words of about ``_TOGETHER`` bytes of text are learned at once."""
+        held, size = [], 0
+        for text in texts:
+            raw = text.encode()
+            held.append(raw.translate(_BLANKS).lower().split(b" "))
+            size += len(raw)
+            if size >= _TOGETHER:
+                yield from self._join(held)
+                held, size = [], 0
+        yield from self._join(held)
+
+    def _join(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        words = set().union(*texts)
+        if len(self.known) > _WORDS:
+            self.known = {b"": b""}
+        if new := words.difference(self.known):
+            self._learn(new)
+        for text in texts:
+            yield b"".join(map(self.known.__getitem__, text))
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> _Encoder:
+    """One for all tasks of a Python worker, which so learn a word once."""
+    return _Encoder(definition)
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -66,11 +112,11 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches):
-        encode, end = _Encoder(definition.value), np.uint32(end_id).astype("<u4").tobytes()
+        encode, end = _encoder(definition.value), np.uint32(end_id).astype("<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py() or "") + end
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(t.as_py() or "" for t in batch["text"])):
+                ids += end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]
                     rows.append((doc_id, k, at // 4, len(own) // 4, zlib.crc32(own)))
