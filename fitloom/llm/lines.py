@@ -12,7 +12,11 @@ one count, so only the rest of the lines in busy leaves is taken apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.session import shared_root
@@ -25,6 +29,7 @@ DEPTH, LEAST_WORDS, DOCUMENTS = 3, 4, 3
 BROADCAST_KEYS = 500_000
 #: Share of a template's words that must be fixed.
 FIXED = 0.6
+_NAMES, _TYPES = ("doc_id", "line", "template", "leaf", "content"), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.string())
 
 
 def _spread(rows: DataFrame, key: str) -> DataFrame:
@@ -36,10 +41,32 @@ def _spread(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _masked(line: Column) -> Column:
-    """The line with words that hold a digit as ``<*>``."""
-    plain = F.trim(F.translate(line, "\t\r", "  "))
-    return F.when(plain.rlike(r"\d"), F.regexp_replace(plain, r"(?<!\S)[^\s\d]*+\d\S*", "<*>")).otherwise(plain)
+def _parsed(docs: DataFrame) -> DataFrame:
+    """Every line of at least ``LEAST_WORDS`` words: its place, the hashes of
+    its template and its leaf, and its words with ``<*>`` for those with a digit."""
+
+    def parse(batches):
+        digit = re.compile(r"\d")
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                for at, line in enumerate((text.as_py() or "").split("\n")):
+                    words = line.split()
+                    if len(words) < LEAST_WORDS:
+                        continue
+                    if digit.search(line):
+                        words = ["<*>" if digit.search(w) else w for w in words]
+                    content, leaf = " ".join(words), " ".join([str(len(words)), *words[:DEPTH]])
+                    rows.append((doc_id, at, _hash(content), _hash(leaf), content))
+            columns = zip(*rows) if rows else [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES)], _NAMES)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        parse, "doc_id long, line int, template long, leaf long, content string")
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - 2**63
 
 
 def _sized(keys: DataFrame) -> DataFrame:
@@ -56,11 +83,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     ``LEAST_WORDS`` words are never dropped.
     """
     shared_root(docs.sparkSession)
-    lines = docs.where("text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    masked = lines.select("doc_id", "line", _masked(F.col("content")).alias("content"))
-    words = 1 + F.length("content") - F.length(F.replace("content", F.lit(" ")))
-    leaf = F.xxhash64(words, F.substring_index("content", " ", DEPTH))
-    parsed = masked.where(words >= LEAST_WORDS).withColumns({"template": F.xxhash64("content"), "leaf": leaf})
+    parsed = _parsed(docs)
     placed = parsed.select("doc_id", "line", "template", "leaf").checkpoint()
     repeated = _sized(_spread(placed, "template"))
     exact = placed.join(repeated, "template")
