@@ -67,7 +67,9 @@ def with_position(
         starts = out.groupBy(*within).agg(
             F.min(pos_col).alias("_pos_start"), F.count(F.lit(1)).alias("_pos_gn")
         )
-        out = out.join(starts, within).withColumn(pos_col, F.col(pos_col) - F.col("_pos_start"))
+        named = starts.select(*[F.col(c).alias(f"_pos_g{i}") for i, c in enumerate(within)], "_pos_start", "_pos_gn")
+        same = [F.col(c).eqNullSafe(F.col(f"_pos_g{i}")) for i, c in enumerate(within)]  # null is a group of its own
+        out = out.join(named, same).drop(*[f"_pos_g{i}" for i in range(len(within))]).withColumn(pos_col, F.col(pos_col) - F.col("_pos_start"))
         if total_col:
             out = out.withColumn(total_col, F.col("_pos_gn"))
     elif total_col:

@@ -39,7 +39,7 @@ def validate(images: DataFrame) -> DataFrame:
     than a rare one.
     """
     px = F.col("pixels")
-    in_range = F.forall(px, lambda v: (v >= 0) & (v <= 255))
+    in_range = F.coalesce(F.forall(px, lambda v: (v >= 0) & (v <= 255)), F.lit(False))  # a null value is no grey level
     reason = (F.when(px.isNull(), F.lit("missing"))
               .when(F.size(px) != F.col("width") * F.col("height"), F.lit("length"))
               .when(~in_range, F.lit("range")))

@@ -67,7 +67,7 @@ def svm_dataset_profile(spark: SparkSession, base: str) -> DataFrame:
         *[F.coalesce(F.col(c), zero).alias(c) for c in
           ["rows_delivered", "lines", "files", "skipped", "valid", "invalid"]],
         "task", "num_features", "max_index",
-        F.when(F.col("has_lines").isNotNull(), F.coalesce(F.col("labels"), zero)).alias("labels"),
+        F.coalesce(F.col("labels"), zero).alias("labels"),
         "mean_nnz",
         F.coalesce(F.col("in_catalogue"), F.lit(False)).alias("in_catalogue"),
         F.coalesce(F.col("has_lines"), F.lit(False)).alias("has_lines"),
@@ -137,7 +137,7 @@ def vector_index(samples: DataFrame, max_categories: int = MAX_CATEGORIES) -> Da
         F.sum("c").alias("present"), F.count(F.lit(1)).alias("explicit_distinct"),
         F.max((F.col("value") == 0).cast("int")).alias("explicit_zero"),
     )
-    slots = n.select("dataset", "n", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("slot"))
+    slots = n.where("width > 0").select("dataset", "n", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("slot"))
     slots = slots.join(per_slot, ["dataset", "slot"], "left")
     implicit_zero = F.coalesce(F.col("present"), F.lit(0)) < F.col("n")
     n_distinct = F.coalesce(F.col("explicit_distinct"), F.lit(0)) + F.when(
@@ -171,12 +171,13 @@ def svm_slot_stats(spark: SparkSession, base: str) -> DataFrame:
     per = slot_entries(samples).groupBy("dataset", "slot").agg(
         F.count(F.lit(1)).alias("n_present"),
         F.sum((F.col("value") != 0).cast("long")).alias("n_nonzero"),
-        F.sum("value").alias("s1"),
-        F.sum(F.col("value") * F.col("value")).alias("s2"),
+        F.avg("value").alias("stored_mean"), F.var_pop("value").alias("stored_var"),
         F.min("value").alias("emin"), F.max("value").alias("emax"),
     ).join(n, "dataset")
-    mean = F.col("s1") / F.col("n")
-    var = F.greatest(F.col("s2") / F.col("n") - mean * mean, F.lit(0.0))
+    # Absent slots are zeros: the spread within the stored values, plus that between these and the zeros.
+    share = F.col("n_present") / F.col("n")
+    mean = share * F.col("stored_mean")
+    var = share * (F.col("stored_var") + (1 - share) * F.col("stored_mean") * F.col("stored_mean"))
     zero = F.col("n_present") < F.col("n")
     return per.select(
         "dataset", F.col("slot").cast("int").alias("slot"), "n_present", "n_nonzero",

@@ -13,7 +13,8 @@ Rules, checked in this order; the first that fails is the ``error``:
 * ``index``  -- a feature token has no ``:`` or its index is not an integer >= 1;
 * ``order``  -- indices are not strictly ascending;
 * ``value``  -- a value is not a finite number;
-* ``width``  -- an index exceeds the dataset's declared ``num_features``.
+* ``width``  -- an index exceeds the dataset's declared ``num_features``, or what a
+  vector can hold where none is declared.
 
 Blank lines and ``#`` comments (after trimming spaces, tabs and carriage
 returns) are skipped.  Indices become 0-based; explicit zeros are kept.
@@ -31,9 +32,10 @@ from fitloom.sources.tables import read_table
 
 # A finite decimal number: optional sign, digits with optional fraction (or a
 # bare fraction), optional exponent.  'nan', 'inf' and empty text do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INDEX_PATTERN = r"^[0-9]+$"
-MAX_INDEX = 2147483647
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INDEX_PATTERN = r"^[0-9]+\z"
+# The greatest index that a vector can hold, and what stands for indices of more than 64 bits.
+MAX_INDEX, HUGE_INDEX = 2147483647, 2**63 - 1
 
 PARSED_COLUMNS = [
     "sample_id", "dataset", "file_name", "line_no", "valid", "error",
@@ -69,9 +71,9 @@ def _token(t):
     colon = F.instr(t, ":")
     itxt = F.when(colon > 0, F.substring_index(t, ":", 1))
     vtxt = F.when(colon > 0, F.substring(t, colon + 1, F.length(t)))
-    i = itxt.try_cast("bigint")
+    i = F.when(itxt.rlike(INDEX_PATTERN), F.coalesce(itxt.try_cast("bigint"), F.lit(HUGE_INDEX)))
     v = vtxt.try_cast("double")
-    idx_ok = F.coalesce(itxt.rlike(INDEX_PATTERN) & (i >= 1) & (i <= MAX_INDEX), F.lit(False))
+    idx_ok = F.coalesce(i >= 1, F.lit(False))
     val_ok = F.coalesce(vtxt.rlike(NUMBER_PATTERN) & _finite(v), F.lit(False))
     return F.struct(i.alias("i"), v.alias("v"), idx_ok.alias("idx_ok"), val_ok.alias("val_ok"))
 
@@ -131,7 +133,7 @@ def parse_tokens(keyed: DataFrame, declared_col: str = "num_features") -> DataFr
              .when(~chk["idx_ok"], F.lit("index"))
              .when(~chk["asc"], F.lit("order"))
              .when(~chk["val_ok"], F.lit("value"))
-             .when(declared.isNotNull() & (chk["last"] > declared), F.lit("width")))
+             .when(chk["last"] > F.coalesce(declared, F.lit(MAX_INDEX)), F.lit("width")))
     step = materialize(step, error=error)
     ok = F.col("error").isNull()
     return step.select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,13 +17,22 @@ def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(BATCH).parquet(table)
 
 
+def _log(spark: SparkSession, table: str) -> DataFrame | None:
+    """The appended rows, or None before the first batch; other read errors are raised."""
+    try:
+        return spark.read.parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def current(spark: SparkSession, table: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
     """The latest version of every key; repeated appends of a batch collapse."""
-    try:
-        log = spark.read.parquet(table)
-    except Exception:
+    log = _log(spark, table)
+    if log is None:
         if schema is None:
-            raise
+            raise FileNotFoundError(table)
         return spark.createDataFrame([], schema)
     cols = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in cols])).alias("_v"))
@@ -31,9 +41,8 @@ def current(spark: SparkSession, table: str, keys: Sequence[str], schema: str |
 
 def all_rows(spark: SparkSession, table: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Every appended row once, for append-only side tables."""
-    try:
-        log = spark.read.parquet(table)
-    except Exception:
+    log = _log(spark, table)
+    if log is None:
         return spark.createDataFrame([], schema)
     return log.dropDuplicates(list(keys)).drop(BATCH)
 
