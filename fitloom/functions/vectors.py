@@ -1,32 +1,31 @@
-"""Building and taking apart ``pyspark.ml`` vectors.
+"""Building and taking apart ``pyspark.ml`` vectors inside the JVM.
 
-Spark SQL has no expression that builds a sparse vector from index and value
-arrays, so ``sparse_vector`` is an Arrow-batched Python UDF whose per-row work
-is only the construction of the vector object.  Dense arrays use the JVM-side
-``array_to_vector``.  ``vector_parts`` exposes a vector's storage without
-making it dense.
+Spark SQL has no expression that turns index and value arrays into a sparse
+vector, but it reads one from storage: ``sparse_storage`` is the struct that a
+vector is stored as, and ``vector_schema`` the schema under which a stored
+struct is read back as a vector.  Dense arrays use ``array_to_vector``.
+``vector_parts`` exposes a vector's storage without making it dense.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
-@F.udf(returnType=VectorUDT(), useArrow=True)
-def _sparse(size, indices, values):
-    if size is None or indices is None or values is None:
-        return None
-    return SparseVector(int(size), list(indices), list(values))
+def sparse_storage(size: Column | str, indices: Column | str, values: Column | str) -> Column:
+    """The storage struct of a sparse vector of ``size`` slots from 0-based ascending ``indices``."""
+    parts = {"size": (size, "int"), "indices": (indices, "array<int>"), "values": (values, "array<double>")}
+    columns = [(F.col(c) if isinstance(c, str) else c).cast(kind).alias(name) for name, (c, kind) in parts.items()]
+    return F.struct(F.lit(0).cast("tinyint").alias("type"), *columns)
 
 
-def sparse_vector(size: Column | str, indices: Column | str, values: Column | str) -> Column:
-    """A sparse vector of ``size`` slots from 0-based ascending ``indices``."""
-    return _sparse(F.col(size) if isinstance(size, str) else size,
-                   F.col(indices) if isinstance(indices, str) else indices,
-                   F.col(values) if isinstance(values, str) else values)
+def vector_schema(df: DataFrame, column: str = "features") -> StructType:
+    """The schema of ``df`` with the storage struct in ``column`` declared as a vector."""
+    return StructType([StructField(f.name, VectorUDT()) if f.name == column else f for f in df.schema])
 
 
 def dense_vector(values: Column | str) -> Column:

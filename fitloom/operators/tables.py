@@ -11,13 +11,16 @@ a retention job to remove.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fitloom.session import run_folder
 
 
-def write_and_read(df: DataFrame, path: str) -> DataFrame:
+def write_and_read(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
+    """Store ``df`` in the new folder ``path`` and read it back, under ``schema`` if given."""
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read
+    return (reader.schema(schema) if schema else reader).parquet(path)
 
 
 def write_outputs(spark: SparkSession, job: str, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:

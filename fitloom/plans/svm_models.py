@@ -18,6 +18,7 @@ from pyspark.ml.feature import StringIndexer, VectorIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.vectors import vector_parts, vector_schema
 from fitloom.operators import gp
 from fitloom.operators import models as M
 from fitloom.operators.splits import nested_split, kfold, train_test, weighted_split
@@ -27,7 +28,7 @@ from fitloom.operators.tuning import (
 )
 from fitloom.plans.trials import FOREST_GRID, distinct_trials, grid_points, top_candidates
 from fitloom.session import run_folder
-from fitloom.sources.libsvm import read_catalog, valid_samples, with_features
+from fitloom.sources.libsvm import read_catalog, read_libsvm, valid_samples, with_features, write_libsvm
 
 SEED = 42
 
@@ -35,7 +36,7 @@ SEED = 42
 def training_samples(spark: SparkSession, base: str, datasets: list[str] | None = None) -> DataFrame:
     """sample_id, dataset, label, features of the valid samples, stored once."""
     samples = with_features(valid_samples(spark, base, datasets)).select("sample_id", "dataset", "label", "features")
-    return write_and_read(samples, f"{run_folder(spark, 'training_samples')}/samples")
+    return write_and_read(samples, f"{run_folder(spark, 'training_samples')}/samples", vector_schema(samples))
 
 
 def _indexers(samples: DataFrame):
@@ -265,9 +266,6 @@ def svm_libsvm_round_trip(spark: SparkSession, base: str, dataset: str = "equipm
     the sample count, non-zero entries and value sums of both sides.
     Explicit zeros do not survive the file format; vectors are equal with
     absent slots counting as 0."""
-    from fitloom.functions.vectors import vector_parts
-    from fitloom.sources.libsvm import read_libsvm, write_libsvm
-
     samples = training_samples(spark, base, [dataset])
     width = samples.select(vector_parts("features")["size"].alias("w")).agg(F.max("w")).first()[0] or 0
     path = f"{run_folder(spark, 'svm_libsvm_round_trip')}/libsvm"

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fitloom") -> SparkSession:
     """A local session configured the way the jobs expect to run on a cluster:
     UTC session time, adaptive execution with skew-join handling and partition
-    coalescing, and no web UI."""
+    coalescing, stream state in RocksDB rather than on the heap, and no web UI."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -19,6 +19,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fitlo
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")

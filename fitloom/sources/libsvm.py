@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import sparse_vector
+from fitloom.functions.vectors import sparse_storage
 from fitloom.sources.tables import read_table
 
 # A finite decimal number: optional sign, digits with optional fraction (or a
@@ -195,9 +195,10 @@ def valid_samples(spark: SparkSession, base: str, datasets: Sequence[str] | None
     return parsed_samples(spark, base, datasets).where("valid")
 
 
-def with_features(samples: DataFrame, features_col: str = "features") -> DataFrame:
-    """Add a sparse ``pyspark.ml`` vector of ``width`` slots from indices and values."""
-    return samples.withColumn(features_col, sparse_vector("width", "indices", "values"))
+def with_features(samples: DataFrame) -> DataFrame:
+    """Add ``features``: what a sparse vector of ``width`` slots is stored as.
+    Written and read back under ``vector_schema``, it is a vector."""
+    return samples.withColumn("features", sparse_storage("width", "indices", "values"))
 
 
 def write_libsvm(samples: DataFrame, path: str) -> None:

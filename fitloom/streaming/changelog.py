@@ -8,19 +8,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
 
 
-def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Append one micro-batch's rows, tagged with the batch id."""
+def append_batch(df: DataFrame, table: str, batch_id: int, schema: StructType | None = None) -> DataFrame:
+    """Append one micro-batch's rows, tagged with the batch id, and return them
+    read back, so that what follows does not compute them again.  A replayed
+    batch may return a row twice."""
     df.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(BATCH).parquet(table)
+    stored = _log(df.sparkSession, f"{table}/{BATCH}={batch_id}", schema or df.schema)
+    return df.sparkSession.createDataFrame([], schema or df.schema) if stored is None else stored
 
 
-def _log(spark: SparkSession, table: str) -> DataFrame | None:
+def _log(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame | None:
     """The appended rows, or None before the first batch; other read errors are raised."""
     try:
-        return spark.read.parquet(table)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(table)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
@@ -39,12 +44,10 @@ def current(spark: SparkSession, table: str, keys: Sequence[str], schema: str |
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
-def all_rows(spark: SparkSession, table: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Every appended row once, for append-only side tables."""
+def all_rows(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Every appended row; those of a replayed batch may be there twice."""
     log = _log(spark, table)
-    if log is None:
-        return spark.createDataFrame([], schema)
-    return log.dropDuplicates(list(keys)).drop(BATCH)
+    return spark.createDataFrame([], schema) if log is None else log.drop(BATCH)
 
 
 def run(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],

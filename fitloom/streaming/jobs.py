@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.time import MICROS_PER_HOUR, delay_micros
+from fitloom.functions.vectors import sparse_storage, vector_schema
 from fitloom.plans.images import usable
+from fitloom.plans.svm_models import fit_gbt_classification
 from fitloom.session import run_folder
-from fitloom.sources.libsvm import is_skipped, parse_tokens, trimmed_line
+from fitloom.sources.libsvm import distinct_line_keys, is_skipped, parse_tokens, trimmed_line
 from fitloom.sources.tables import read_table, stream_path, table_schema
 from fitloom.streaming import changelog as log
 
@@ -122,54 +124,59 @@ def trial_stream_best(spark: SparkSession, base: str, source: str | None = None,
         F.col("b.fold").alias("fold"))
 
 
-def _line_keys(spark, base, source, max_files, dataset=None):
-    lines = _source(spark, base, "svm_lines", source, max_files)
-    if dataset:
-        lines = lines.where(F.col("dataset") == dataset)
-    return lines.groupBy("dataset", "file_name", "line_no").agg(F.min(F.struct("line_id", "line")).alias("_first"))
+LINE_KEY = ["dataset", "file_name", "line_no"]
+STREAM_PARSED = ("sample_id bigint, dataset string, file_name string, line_no int, valid boolean, error string, "
+                 "label double, width int, indices array<int>, values array<double>")
 
 
-def _parse_batch(df: DataFrame, catalog: DataFrame) -> DataFrame:
-    keyed = df.select("dataset", "file_name", "line_no", F.col("_first.line_id").alias("sample_id"),
-                      F.col("_first.line").alias("line"))
-    keyed = keyed.join(F.broadcast(catalog), "dataset", "left")
-    skipped = keyed.where(is_skipped(trimmed_line())).select(
-        "dataset", "file_name", "line_no", "sample_id", F.lit(True).alias("skipped"))
-    parsed = parse_tokens(keyed.where(~is_skipped(trimmed_line())))
-    return parsed, skipped
+def _parse_batch(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One parsed row per line key of a micro-batch; ``skipped`` marks blank lines and comments."""
+    keyed = distinct_line_keys(lines).join(F.broadcast(catalog), "dataset", "left")
+    return parse_tokens(keyed.withColumn("skipped", F.coalesce(is_skipped(trimmed_line()), F.lit(True))))
 
 
-STREAM_PARSED = ("sample_id bigint, dataset string, file_name string, line_no int, valid boolean, error string, "
-                 "label double, width int, indices array<int>, values array<double>")
+def _declared_widths(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "svm_datasets", ["dataset", "num_features"]).select(
+        "dataset", F.col("num_features").cast("int").alias("num_features"))
 
 
 def svm_stream_ingest(spark: SparkSession, base: str, source: str | None = None,
                       state: str | None = None, max_files: int | None = None) -> DataFrame:
     """Maintain the parsed sample table from the LIBSVM line stream.
 
-    Per batch, the line keys whose smallest line_id changed are parsed and
-    upserted; invalid lines are appended to a quarantine table.
+    Every micro-batch is parsed by itself and appended; invalid lines also go
+    to a quarantine table.  Of a line's copies the one with the smallest
+    line_id counts, whenever it arrives, so the stream needs no state beside
+    its progress, and replaying a batch changes nothing.
     """
-    catalog = read_table(spark, base, "svm_datasets", ["dataset", "num_features"]).select(
-        "dataset", F.col("num_features").cast("int").alias("num_features"))
-    keys = _line_keys(spark, base, source, max_files)
+    catalog = _declared_widths(spark, base)
     root = _state(spark, "svm_stream_ingest", state)
 
     def on_batch(df, bid):
-        parsed, skipped = _parse_batch(df, catalog)
-        rows = parsed.select("sample_id", "dataset", "file_name", "line_no", "valid", "error", "label",
-                             F.col("num_features").alias("width"), "indices", "values", F.lit(False).alias("skipped"))
-        empty = skipped.select("sample_id", "dataset", "file_name", "line_no",
-                               F.lit(None).cast("boolean").alias("valid"), F.lit(None).cast("string").alias("error"),
-                               F.lit(None).cast("double").alias("label"), F.lit(None).cast("int").alias("width"),
-                               F.lit(None).cast("array<int>").alias("indices"),
-                               F.lit(None).cast("array<double>").alias("values"), "skipped")
-        log.append_batch(rows.unionByName(empty), f"{root}/samples", bid)
-        log.append_batch(rows.where("not valid"), f"{root}/quarantine", bid)
-
-    log.run(keys, f"{root}/_checkpoint", on_batch, max_files=max_files)
-    cur = log.current(spark, f"{root}/samples", ["dataset", "file_name", "line_no"])
-    return cur.where("not skipped").select(*[c.split(" ")[0] for c in STREAM_PARSED.split(", ")])
+        parsed = _parse_batch(df, catalog).withColumnRenamed("num_features", "width").drop("max_index")
+        stored = log.append_batch(parsed, f"{root}/samples", bid)
+        log.append_batch(stored.where("not valid and not skipped"), f"{root}/quarantine", bid)
+
+    log.run(_source(spark, base, "svm_lines", source, max_files), f"{root}/_checkpoint", on_batch, mode="append")
+    rows = log.all_rows(spark, f"{root}/samples", STREAM_PARSED + ", skipped boolean")
+    others = [c for c in rows.columns if c not in [*LINE_KEY, "sample_id"]]
+    first = rows.groupBy(*LINE_KEY).agg(F.min(F.struct("sample_id", *others)).alias("_first")).select(*LINE_KEY, "_first.*")
+    return first.where("not skipped").select(*[c.split(" ")[0] for c in STREAM_PARSED.split(", ")])
+
+
+def _saved_model(spark: SparkSession, base: str, dataset: str, seed: int, root: str) -> str:
+    """The model that earlier runs with this state used, or one fitted and saved now.
+
+    Its path is recorded after it is saved, so a run stopped in between leaves
+    no half model to load."""
+    record = f"{root}/model"
+    row = log.all_rows(spark, record, "path string").agg(F.min("path")).first()
+    if row[0] is None:
+        path = f"{run_folder(spark, 'stream_model')}/model"
+        fit_gbt_classification(spark, base, dataset, seed)[0].write().save(path)
+        log.append_batch(spark.createDataFrame([(path,)], "path string"), record, 0)
+        return path
+    return row[0]
 
 
 def svm_stream_scoring(spark: SparkSession, base: str, dataset: str = "equipment_failure", seed: int = 42,
@@ -177,38 +184,40 @@ def svm_stream_scoring(spark: SparkSession, base: str, dataset: str = "equipment
                        max_files: int | None = None) -> DataFrame:
     """Score the dataset's LIBSVM line stream with a fitted boosted-tree model.
 
-    Without ``model_path`` the model is fitted first, as in the batch job,
-    and saved; it is then loaded once and applied to every micro-batch.
+    Without ``model_path`` the model is fitted once, as in the batch job, and
+    loaded again whenever the stream resumes.  Each line key is scored once,
+    when its first copy arrives: copies carry the same text, and the stream's
+    state holds only their keys.  A second, stateless stream follows the line
+    ids, since a later copy can have the smallest.  A category that the model
+    has not seen is scored as one that no split names.
     """
-    from fitloom.functions.vectors import sparse_vector
-    from fitloom.plans.svm_models import fit_gbt_classification
-
     root = _state(spark, "svm_stream_scoring", state)
-    if model_path is None:
-        model, _, _ = fit_gbt_classification(spark, base, dataset, seed)
-        model_path = f"{root}/model"
-        model.write().save(model_path)
-    model = PipelineModel.load(model_path)
-    labels = model.stages[0].labels
-    catalog = read_table(spark, base, "svm_datasets", ["dataset", "num_features"]).where(
-        F.col("dataset") == dataset).select("dataset", F.col("num_features").cast("int").alias("num_features"))
-    keys = _line_keys(spark, base, source, max_files, dataset)
-
-    def on_batch(df, bid):
-        parsed, _ = _parse_batch(df, catalog)
-        valid = parsed.where("valid")
-        width = F.coalesce(F.col("num_features"), F.lit(model.stages[1].numFeatures))
-        vec = valid.withColumn("features", sparse_vector(width, F.col("indices"), F.col("values")))
-        scored = model.transform(vec).select(
-            "dataset", "file_name", "line_no", "sample_id", "label",
-            F.element_at(F.array(*[F.lit(float(x)) for x in labels]), F.col("prediction").cast("int") + 1)
-            .alias("predicted_label"))
+    model = PipelineModel.load(model_path or _saved_model(spark, base, dataset, seed, root))
+    labels, slots = model.stages[0].labels, model.stages[1]
+    slots.set(slots.handleInvalid, "keep")
+    catalog = _declared_widths(spark, base).where(F.col("dataset") == dataset)
+
+    def lines():
+        return _source(spark, base, "svm_lines", source, max_files).where(F.col("dataset") == dataset)
+
+    def score(df, bid):
+        width = F.coalesce("num_features", F.lit(slots.numFeatures))
+        parsed = _parse_batch(df, catalog).where("not skipped").withColumn("features", sparse_storage(width, "indices", "values"))
+        stored = log.append_batch(parsed, f"{root}/parsed", bid, vector_schema(parsed))
+        predicted = F.element_at(F.array(*[F.lit(float(x)) for x in labels]), F.col("prediction").cast("int") + 1)
+        scored = model.transform(stored.where("valid")).select(*LINE_KEY, "label", predicted.alias("predicted_label"))
         log.append_batch(scored, f"{root}/scores", bid)
-        log.append_batch(parsed.where("not valid").select("dataset", "file_name", "line_no", "sample_id", "error"),
-                         f"{root}/quarantine", bid)
-
-    log.run(keys, f"{root}/_checkpoint", on_batch, max_files=max_files)
-    cur = log.current(spark, f"{root}/scores", ["dataset", "file_name", "line_no"],
-                      "dataset string, file_name string, line_no int, sample_id bigint, label double, "
-                      "predicted_label double")
-    return cur.select("sample_id", "label", "predicted_label")
+        log.append_batch(stored.where("not valid").select(*LINE_KEY, "sample_id", "error"), f"{root}/quarantine", bid)
+
+    def follow_ids(df, bid):
+        log.append_batch(df.groupBy(*LINE_KEY).agg(F.min("line_id").alias("sample_id")), f"{root}/ids", bid)
+
+    log.run(lines().dropDuplicates(LINE_KEY), f"{root}/_checkpoint", score, mode="append")
+    log.run(lines().select(*LINE_KEY, "line_id"), f"{root}/_checkpoint_ids", follow_ids, mode="append")
+    key = "dataset string, file_name string, line_no int"
+    scores = log.all_rows(spark, f"{root}/scores", f"{key}, label double, predicted_label double")
+    ids = log.all_rows(spark, f"{root}/ids", f"{key}, sample_id bigint")
+    return scores.unionByName(ids, allowMissingColumns=True).groupBy(*LINE_KEY).agg(
+        F.min("sample_id").alias("sample_id"), F.max("label").alias("label"),
+        F.max("predicted_label").alias("predicted_label"),
+    ).where("predicted_label is not null").select("sample_id", "label", "predicted_label")

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fitloom.plans import images
+from fitloom.sources.libsvm import parsed_samples, valid_samples
 from fitloom.sources.tables import read_table
 from fitloom.streaming import jobs
 
@@ -90,3 +91,48 @@ def test_stream_scoring_matches_batch_preview(spark, sf001):
     assert preview and set(index_labels) >= set(labels)
     for r in preview:
         assert streamed[r["sample_id"]] == index_labels[int(r["prediction"])]
+
+
+def _delivered_twice(spark, folder):
+    """Made-up lines in two deliveries: the second repeats lines of the first under
+    smaller and larger ids, with new, blank and broken ones between."""
+    schema = "line_id bigint, dataset string, file_name string, line_no int, line string, loaded_at timestamp"
+    text = {1: "1 1:0.5 3:2", 2: "0 2:1", 3: "# note", 4: "x 1:1", 5: "1", 6: "0 1:1 1:2"}
+    first = [(10 + n, "pumps", "a", n, text[n], None) for n in (1, 2, 3, 4)]
+    second = [(n, "pumps", "a", n, text[n], None) for n in (1, 4, 5)] + [(90 + n, "pumps", "a", n, text[n], None) for n in (2, 3, 6)]
+    paths = []
+    for name, rows in (("one", first), ("two", second)):
+        paths.append(os.path.join(folder, name))
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(paths[-1])
+    spark.createDataFrame(first + second, schema).write.parquet(os.path.join(folder, "svm_lines.parquet"))
+    spark.createDataFrame([("pumps", "binary", 3, 2, None)], "dataset string, task string, num_features int, num_classes int, "
+                          "registered_at timestamp").write.parquet(os.path.join(folder, "svm_datasets.parquet"))
+    return paths
+
+
+def test_line_ingest_resumes_and_equals_the_batch_parse(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    one, two = _delivered_twice(spark, work)
+    landing, state = os.path.join(work, "landing"), os.path.join(work, "state")
+    _land(one, landing)
+    before = jobs.svm_stream_ingest(spark, work, source=landing, state=state)
+    assert {r["line_no"]: r["sample_id"] for r in before.collect()} == {1: 11, 2: 12, 4: 14}
+    _land(two, landing)
+    got = jobs.svm_stream_ingest(spark, work, source=landing, state=state)
+    want = parsed_samples(spark, work).select(*got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert {r["line_no"]: r["sample_id"] for r in got.collect()} == {1: 1, 2: 12, 4: 4, 5: 5, 6: 96}
+
+
+def test_line_scoring_resumes_and_scores_each_line_once(spark, sf001):
+    work = tempfile.mkdtemp(prefix="stream-")
+    files = _deliver(spark, sf001, "svm_lines", os.path.join(work, "deliveries"), 2, F.col("line_id").desc())
+    landing, state = os.path.join(work, "landing"), os.path.join(work, "state")
+    _land(files[0], landing)
+    jobs.svm_stream_scoring(spark, sf001, source=landing, state=state)
+    _land(files[1], landing)
+    got = jobs.svm_stream_scoring(spark, sf001, source=landing, state=state)
+    want = valid_samples(spark, sf001, ["equipment_failure"]).select("sample_id", "label")
+    assert sorted(map(tuple, got.select("sample_id", "label").collect())) == sorted(map(tuple, want.collect()))
+    scores = spark.read.parquet(f"{state}/scores")
+    assert scores.count() == scores.dropDuplicates(jobs.LINE_KEY).count() == got.count()
