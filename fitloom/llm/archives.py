@@ -143,7 +143,7 @@ def to_warc(records: DataFrame, order: Column | None = None, least_bytes: int =
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
-    """Write the result of ``to_warc`` as WARC 1.1 files into the new folder ``folder``."""
+    """Write the result of ``to_warc`` as gzipped WARC 1.1 files into the new folder ``folder``."""
     revisit = F.col("record_type") == "revisit"
     http, payload = F.col("http").cast("string"), F.col("payload").cast("string")
     block = F.when(revisit, http).otherwise(F.concat(http, payload))
@@ -178,7 +178,8 @@ def write_warc(records: DataFrame, folder: str) -> None:
     opens = F.monotonically_increasing_id().bitwiseAND(F.lit(_FIRST_IN_PARTITION)) % FILE_RECORDS == 0
     (
         records.select(F.concat(F.when(opens, info).otherwise(""), record).alias("value"))
-        .write.option("lineSep", _CRLF * 2).option("maxRecordsPerFile", FILE_RECORDS).text(folder)
+        .write.option("lineSep", _CRLF * 2).option("maxRecordsPerFile", FILE_RECORDS)
+        .option("compression", "gzip").text(folder)
     )
 
 
