@@ -48,5 +48,6 @@ def test_round_trip(spark):
     again = back["http://a/1 2"]
     assert (again.record_type, again.refers_to, again.payload) == ("revisit", back["http://b/1"].record_id, None)
     assert back["http://a/2"].date == "2000-01-01T00:00:00Z" and back["http://a/3"].date == "1970-01-01T00:00:00Z"
-    assert all(b"warcinfo" in r.content[:60] for r in read_files(spark, folder).collect() if r.content)
+    stored = [gzip.decompress(r.content) for r in read_files(spark, folder).where("path like '%.gz'").collect()]
+    assert any(stored) and all(b"warcinfo" in content[:60] for content in stored if content)
     assert parse_arc(files.where(F.lit(False))).count() == 0
