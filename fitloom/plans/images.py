@@ -181,6 +181,19 @@ def image_block_pack(spark: SparkSession, base: str, block_size: int = BLOCK_SIZ
     return image_blocks(spark, base, block_size)
 
 
+def block_means(blocks: DataFrame) -> DataFrame:
+    """block_id, n_rows and the mean image of every block, added up inside the block."""
+    width = F.size(F.element_at("rows", 1)["pixels"])
+    start = F.array_repeat(F.lit(0).cast("bigint"), width)
+    total = F.aggregate("rows", start, lambda sums, row: F.zip_with(sums, row["pixels"], lambda a, b: a + b))
+    return blocks.select("block_id", "n_rows", F.transform(total, lambda v: v / F.col("n_rows")).alias("mean_pixels"))
+
+
+def digit_pixel_blocks_mean(spark: SparkSession, base: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Mean image of every packed block of valid images."""
+    return block_means(image_blocks(spark, base, block_size))
+
+
 def zip_blocks(images: DataFrame, labels: DataFrame, block_size: int, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """(blocks of matched ids with x and y, ids found on one side only).
 

@@ -5,7 +5,7 @@ copies share a ``first_doc_id``, and the split hashes that id, so copies of
 a document never sit on both sides.  Null tokens are dropped, terms are
 hashed into 1,024 buckets and topics are indexed by frequency; with the
 classifier these stages form one fitted, reusable pipeline model.  The topic
-index is fitted on all samples before the split.
+index is that of all documents with a topic, also those without terms.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ def topic_samples(spark: SparkSession, base: str) -> DataFrame:
 def fit_topic_model(spark: SparkSession, base: str, classifier, seed: int = SEED, buckets: int = BUCKETS):
     """(pipeline model, train, test) for a topic classifier."""
     samples = topic_samples(spark, base)
-    topics = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="frequencyDesc").fit(samples)
+    known = distinct_docs(spark, base, ["doc_id", "topic"]).where(F.col("topic").isNotNull())
+    topics = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="frequencyDesc").fit(known)
     clean = SQLTransformer(statement="SELECT *, filter(terms, t -> t IS NOT NULL) AS clean_terms FROM __THIS__")
     hashing = HashingTF(numFeatures=buckets, inputCol="clean_terms", outputCol="features")
     train, test = train_test(samples, "first_doc_id", seed)

@@ -4,10 +4,11 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from fitloom.operators import blocks
 from fitloom.operators.models import forest_classifier
 from fitloom.operators.positions import with_position
 from fitloom.operators.tuning import accuracy_of, growing_forest_accuracy
-from fitloom.plans.images import validate
+from fitloom.plans.images import block_means, validate
 from fitloom.plans.svm import svm_slot_stats, vector_index
 from fitloom.plans.trials import candidate_scores, rank_candidates
 from fitloom.sources.libsvm import parse_lines
@@ -72,3 +73,14 @@ def test_first_trees_are_a_forest(spark):
     whole, one = growing_forest_accuracy(model, data, [12, 1])
     assert whole == accuracy_of(model.transform(data))
     assert one == accuracy_of(model.trees[0].setPredictionCol("prediction").setProbabilityCol("p").transform(data))
+
+
+def test_block_means(spark):
+    images = spark.createDataFrame([(5, [0, 255]), (9, [1, 0]), (7, [3, 1])], "image_id long, pixels array<smallint>")
+
+    def means(size):
+        packed = blocks.pack(images, "image_id", ["image_id", "pixels"], size)
+        return sorted((r.block_id, r.n_rows, r.mean_pixels) for r in block_means(packed).collect())
+
+    assert means(2) == [(0, 2, [1.5, 128.0]), (1, 1, [1.0, 0.0])]
+    assert means(1) == [(0, 1, [0.0, 255.0]), (1, 1, [3.0, 1.0]), (2, 1, [1.0, 0.0])]
