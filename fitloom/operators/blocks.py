@@ -38,6 +38,24 @@ def pack_positioned(positioned: DataFrame, fields: Sequence[str], block_size: in
     return blocks
 
 
+def pack_evenly(df: DataFrame, order: str, fields: Sequence[str], num_blocks: int, within: str) -> DataFrame:
+    """Each group of ``within`` in ``num_blocks`` blocks whose sizes differ by at most one row.
+
+    Blocks grow with the group here, so ``num_blocks`` must grow with the data;
+    ``pack`` bounds the block size instead.  Returns the group, block_id, n_rows
+    and rows, as ``pack`` does.  A group of fewer rows than blocks gets one block
+    for each row.
+    """
+    if num_blocks < 1:
+        raise ValueError("num_blocks must be positive")
+    placed = with_position(df, [order], within=[within], total_col="_group_rows")
+    block = F.expr(f"(pos * {num_blocks}L) div _group_rows")
+    return placed.groupBy(within, block.alias("block_id")).agg(
+        F.count(F.lit(1)).cast("int").alias("n_rows"),
+        F.sort_array(F.collect_list(F.struct("pos", *fields))).alias("rows"),
+    )
+
+
 def shape(blocks: DataFrame, width_field: str, element_type: str) -> DataFrame:
     """One row: block count, total rows, smallest and largest row width, element type."""
     widths = F.transform("rows", lambda r: F.size(r[width_field]))

@@ -8,7 +8,7 @@ over UTF-8 bytes, non-negative remainder), which runs in the JVM.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +34,13 @@ def label_text(label: str = "label"):
     return F.when(whole, F.concat(F.format_string("%d", c.cast("long")), F.lit(".0"))).otherwise(c.cast("string"))
 
 
+def labeled_columns(df: DataFrame, label: str, columns: list[str]) -> DataFrame:
+    """Labelled vectors from ordinary numeric columns: ``columns`` become the
+    slots of ``features``, in that order, and ``label`` the double ``label``."""
+    return VectorAssembler(inputCols=columns, outputCol="features").transform(
+        df.withColumn("label", F.col(label).cast("double")))
+
+
 def non_null_terms(terms: str = "terms"):
     return F.filter(F.col(terms), lambda t: t.isNotNull())
 

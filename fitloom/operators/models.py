@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
     GBTClassifier, LinearSVC, LogisticRegression, OneVsRest, RandomForestClassifier,
 )
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
@@ -112,6 +112,12 @@ def regression_report(scored: DataFrame, label: str = "label", prediction: str =
     )
 
 
+def held_out_regression(train: DataFrame, test: DataFrame, estimator: Estimator) -> tuple[int, Row]:
+    """Fit on ``train`` and predict ``test``: the training size and the ``regression_report`` row."""
+    with cached(train, test):
+        return train.count(), regression_report(estimator.fit(train).transform(test)).first()
+
+
 def fit_pipeline(train: DataFrame, stages: list) -> PipelineModel:
     """Fit an ordered list of stages, some possibly fitted already, as one model."""
     return Pipeline(stages=stages).fit(train)

@@ -88,6 +88,7 @@ def exact_split(df: DataFrame, key: str, test_size: float | str | Decimal, seed:
 
 
 def exact_test_count(n: int, test_size: float | str | Decimal) -> int:
+    """ceil(test_size x n) in exact decimals."""
     return int((Decimal(n) * Decimal(str(test_size))).to_integral_value(rounding=ROUND_CEILING))
 
 

@@ -14,7 +14,9 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ from fitloom.operators.tuning import (
 )
 from fitloom.plans.trials import FOREST_GRID, distinct_trials, grid_points, top_candidates
 from fitloom.session import run_folder
-from fitloom.sources.libsvm import read_catalog, read_libsvm, valid_samples, with_features, write_libsvm
+from fitloom.sources.libsvm import (
+    read_catalog, read_libsvm, valid_samples, with_features, write_libsvm, write_libsvm_text,
+)
 
 SEED = 42
 
@@ -46,6 +50,16 @@ def _indexers(samples: DataFrame):
     return labels, slots
 
 
+def boosted_trees(indexed: DataFrame, train: DataFrame, seed: int) -> PipelineModel:
+    """Boosted trees fitted on ``train``, with the label and slot indexes of
+    ``indexed``, as one pipeline model: label index, slot index, booster."""
+    labels, slots = _indexers(indexed)
+    if len(labels.labels) > 2:
+        raise ValueError(f"the samples have {len(labels.labels)} label values; boosted trees need two")
+    return M.fit_pipeline(train, [labels, slots, M.gbt_classifier(seed, label="indexed_label",
+                                                                  features="indexed_features")])
+
+
 def fit_gbt_classification(spark: SparkSession, base: str, dataset: str, seed: int):
     """(fitted pipeline, train, test) of the boosted-tree classifier.
 
@@ -53,13 +67,8 @@ def fit_gbt_classification(spark: SparkSession, base: str, dataset: str, seed: i
     split, so no test value is unseen; the fitted indexers and the booster
     form one pipeline model."""
     samples = training_samples(spark, base, [dataset]).persist()
-    labels, slots = _indexers(samples)
-    if len(labels.labels) > 2:
-        raise ValueError(f"dataset {dataset} has {len(labels.labels)} label values; boosted trees need two")
     train, test = train_test(samples, "sample_id", seed)
-    model = M.fit_pipeline(train, [labels, slots, M.gbt_classifier(seed, label="indexed_label",
-                                                                   features="indexed_features")])
-    return model, train, test
+    return boosted_trees(samples, train, seed), train, test
 
 
 def svm_gbt_classification(spark: SparkSession, base: str, dataset: str = "equipment_failure",
@@ -71,6 +80,64 @@ def svm_gbt_classification(spark: SparkSession, base: str, dataset: str = "equip
     return report.select("n_train", "n_test", "accuracy", "error")
 
 
+def _in_indexes(model: PipelineModel):
+    """Whether a sample's label and all values in its categorical slots, absent
+    ones being 0, occur in the indexes of ``model``."""
+    labels, slots = model.stages[:2]
+    known = {int(slot): [float(v) for v in values] for slot, values in slots.categoryMaps.items()}
+    per_slot = F.array(*[F.array(*[F.lit(v) for v in known[i]]) if i in known else F.lit(None).cast("array<double>")
+                         for i in range(slots.numFeatures)])
+    checks = F.zip_with(vector_to_array("features"), per_slot, lambda v, s: s.isNull() | F.array_contains(s, v))
+    return F.col("label").isin([float(text) for text in labels.labels]) & F.forall(checks, lambda ok: ok)
+
+
+def svm_index_scope_comparison(spark: SparkSession, base: str, dataset: str = "equipment_failure",
+                               seed: int = SEED) -> DataFrame:
+    """Whether indexes fitted on all samples flatter the boosted trees.
+
+    The same split is fitted twice: with label and slot indexes from all
+    samples, and with those from the training part only.  Test samples with a
+    label or categorical value that the indexes lack are counted as unseen and
+    not scored."""
+    samples = training_samples(spark, base, [dataset])
+    train, test = train_test(samples, "sample_id", seed)
+    rows = []
+    with M.cached(samples, train, test):
+        n_train, n_test = train.count(), test.count()
+        for fit_on, indexed in (("all", samples), ("train", train)):
+            model = boosted_trees(indexed, train, seed)
+            scored = model.transform(test.where(_in_indexes(model)))
+            r = M.classification_report(scored, n_train, label="indexed_label").first()
+            rows.append((fit_on, n_train, n_test, len(model.stages[1].categoryMaps), n_test - r["n_test"], r["accuracy"]))
+    return spark.createDataFrame(rows, "fit_on string, n_train bigint, n_test bigint, n_categorical int, "
+                                       "n_unseen bigint, accuracy double")
+
+
+def libsvm_folder_training(spark: SparkSession, base: str, path: str | None = None,
+                           dataset: str = "equipment_failure", seed: int = SEED) -> DataFrame:
+    """Held-out accuracy of boosted trees on any folder of LIBSVM files.
+
+    Without ``path``, the valid samples of ``dataset`` are first written as such
+    files.  Files carry no ids, so a sample's part follows from its content:
+    the order of lines and their spread over files do not matter, and equal
+    lines share a part."""
+    if path is None:
+        path = f"{run_folder(spark, 'libsvm_folder_training')}/files"
+        write_libsvm_text(valid_samples(spark, base, [dataset]), path)
+    samples = read_libsvm(spark, path)
+    content = F.to_json(F.struct("label", vector_parts("features").alias("vector")))
+    samples = samples.withColumn("content", F.md5(content))
+    train, test = train_test(samples, "content", seed)
+    with M.cached(samples, train, test):
+        n_features = samples.select(vector_parts("features")["size"]).first()[0]
+        n_train = train.count()
+        r = M.classification_report(boosted_trees(samples, train, seed).transform(test), n_train,
+                                    label="indexed_label").first()
+    return spark.createDataFrame(
+        [(n_train + r["n_test"], n_features, n_train, r["n_test"], r["accuracy"], r["error"], r["majority"])],
+        "n_samples bigint, n_features int, n_train bigint, n_test bigint, accuracy double, error double, majority double")
+
+
 def svm_score_preview(spark: SparkSession, base: str, dataset: str = "equipment_failure", seed: int = SEED,
                       limit: int | None = 5) -> DataFrame:
     """Held-out samples with their boosted-tree prediction, first ``limit`` by sample id."""
@@ -82,13 +149,8 @@ def svm_score_preview(spark: SparkSession, base: str, dataset: str = "equipment_
 
 
 def _regression(spark, base, dataset, seed, estimator) -> DataFrame:
-    samples = training_samples(spark, base, [dataset])
-    train, test = train_test(samples, "sample_id", seed)
-    with M.cached(train, test):
-        model = estimator.fit(train)
-        n_train = train.count()
-        report = M.regression_report(model.transform(test))
-        row = report.first()
+    train, test = train_test(training_samples(spark, base, [dataset]), "sample_id", seed)
+    n_train, row = M.held_out_regression(train, test, estimator)
     return spark.createDataFrame([(n_train, row["n_test"], row["rmse"], row["label_std"])],
                                  "n_train bigint, n_test bigint, rmse double, label_std double")
 

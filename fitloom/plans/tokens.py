@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.features import frequency_index, hash_terms, non_null_terms, term_bucket, vector_counts
+from fitloom.operators.tables import write_and_read
+from fitloom.session import run_folder
 from fitloom.sources.tables import read_table
 
 HEAVY_SHARE = 0.001
@@ -124,6 +126,39 @@ def hashed_bucket_collisions(spark: SparkSession, base: str, num_features: int =
         F.count(F.lit(1)).alias("n_terms"), F.sum("count").alias("n_tokens"))
 
 
+def tfidf_weights(counts: DataFrame) -> DataFrame:
+    """Add ``weight`` to (doc_id, term, tf) rows: (1 + ln tf) x ln(N / df), scaled
+    so that a document's weights form a vector of length one.  A document whose
+    terms all occur everywhere has weights of 0.  The window holds one document's
+    distinct terms."""
+    frequencies = counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+    total = counts.agg(F.count_distinct("doc_id").alias("_docs")).withColumn("_k", F.lit(1))
+    raw = (1 + F.log("tf")) * F.log(F.col("_docs") / F.col("_df"))
+    weighted = counts.join(frequencies, "term").withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").withColumn("_raw", raw)
+    length = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy("doc_id")))
+    return weighted.withColumn("_length", length).select(
+        "doc_id", "term", "tf", F.when(F.col("_length") > 0, F.col("_raw") / F.col("_length")).otherwise(0.0).alias("weight"))
+
+
+def document_tfidf_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's terms with their TF-IDF weight.  The term counts are
+    stored once, as document frequencies and weights both start from them."""
+    docs = distinct_docs(spark, base, ["doc_id", "terms"])
+    counts = docs.select("doc_id", F.explode(non_null_terms()).alias("term")).groupBy("doc_id", "term").agg(
+        F.count(F.lit(1)).alias("tf"))
+    return tfidf_weights(write_and_read(counts, f"{run_folder(spark, 'document_tfidf_vectors')}/counts"))
+
+
+DOCUMENT_TFIDF_SQL = """
+WITH d AS (SELECT DISTINCT ON (doc_id) doc_id, terms FROM token_docs),
+     t AS (SELECT doc_id, unnest(terms) AS term FROM d),
+     c AS (SELECT doc_id, term, count(*) AS tf FROM t WHERE term IS NOT NULL GROUP BY doc_id, term),
+     f AS (SELECT term, count(*) AS df FROM c GROUP BY term),
+     r AS (SELECT doc_id, term, tf,
+                  (1 + ln(tf)) * ln((SELECT count(DISTINCT doc_id) FROM c) / df) AS raw FROM c JOIN f USING (term))
+SELECT doc_id, term, tf, coalesce(raw / nullif(sqrt(sum(raw * raw) OVER (PARTITION BY doc_id)), 0), 0) AS weight FROM r
+"""
+
 # Reference SQL (DuckDB dialect) for per-topic term statistics.
 TERM_DOCUMENT_FREQUENCY_SQL = """
 WITH d AS (SELECT DISTINCT ON (doc_id) doc_id, topic, terms FROM token_docs

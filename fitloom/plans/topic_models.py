@@ -14,9 +14,13 @@ from pyspark.ml.feature import HashingTF, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.time import utc_day
 from fitloom.operators import models as M
+from fitloom.operators.features import hash_terms
 from fitloom.operators.splits import train_test
+from fitloom.operators.tables import write_and_read
 from fitloom.plans.tokens import dedupe, distinct_docs
+from fitloom.session import run_folder
 
 SEED = 42
 BUCKETS = 1024
@@ -26,7 +30,7 @@ def topic_samples(spark: SparkSession, base: str) -> DataFrame:
     docs = distinct_docs(spark, base, ["doc_id", "terms", "topic", "posted_at"])
     firsts = dedupe(docs).select("doc_id", "first_doc_id")
     kept = docs.where(F.col("topic").isNotNull() & F.col("terms").isNotNull())
-    return kept.join(firsts, "doc_id").select("doc_id", "first_doc_id", "topic", "terms")
+    return kept.join(firsts, "doc_id").select("doc_id", "first_doc_id", "topic", "terms", "posted_at")
 
 
 def fit_topic_model(spark: SparkSession, base: str, classifier, seed: int = SEED, buckets: int = BUCKETS):
@@ -66,3 +70,27 @@ def topic_forest_classifier(spark: SparkSession, base: str, seed: int = SEED) ->
     """Held-out accuracy of a default forest on hashed terms."""
     model, train, test = fit_topic_model(spark, base, M.forest_classifier(seed), seed)
     return _report(spark, model, train, test)
+
+
+def topic_quarterly_backtest(spark: SparkSession, base: str, buckets: int = BUCKETS) -> DataFrame:
+    """Accuracy of a topic classifier that is retrained every quarter.
+
+    For each UTC quarter, one-vs-rest logistic regression is fitted on all
+    documents posted before it and predicts those posted in it.  Reposts take no
+    part.  A topic that the training documents lack is never predicted, so its
+    documents count as wrong."""
+    docs = topic_samples(spark, base).where("doc_id = first_doc_id and posted_at is not null")
+    docs = docs.select("topic", "terms", F.trunc(utc_day("posted_at"), "quarter").alias("quarter_start"))
+    docs = write_and_read(docs, f"{run_folder(spark, 'topic_quarterly_backtest')}/samples")
+    topics = StringIndexer(inputCol="topic", outputCol="label").fit(docs)
+    samples = topics.transform(hash_terms(docs, "terms", buckets, "features")).select("quarter_start", "label", "features")
+    rows, n_train = [], 0
+    with M.cached(samples):
+        # One row per calendar quarter.
+        for quarter, n in samples.groupBy("quarter_start").count().orderBy("quarter_start").collect():
+            if n_train:
+                model = M.one_vs_rest(M.logistic()).fit(samples.where(F.col("quarter_start") < quarter))
+                r = M.classification_report(model.transform(samples.where(F.col("quarter_start") == quarter)), n_train).first()
+                rows.append((quarter, n_train, n, r["accuracy"], r["majority"]))
+            n_train += n
+    return spark.createDataFrame(rows, "quarter_start date, n_train bigint, n_test bigint, accuracy double, majority double")

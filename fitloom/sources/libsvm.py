@@ -206,6 +206,14 @@ def write_libsvm(samples: DataFrame, path: str) -> None:
     samples.select("label", "features").write.format("libsvm").save(path)
 
 
+def write_libsvm_text(samples: DataFrame, path: str) -> None:
+    """Write (label, indices, values) rows as LIBSVM text files.  Explicit zeros
+    are written too, unlike by Spark's LIBSVM writer."""
+    entries = F.transform(F.arrays_zip("indices", "values"), lambda e: F.concat_ws(
+        ":", (e["indices"] + 1).cast("string"), e["values"].cast("string")))
+    samples.select(F.concat_ws(" ", F.col("label").cast("string"), entries).alias("value")).write.text(path)
+
+
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
     """Read LIBSVM files as (label double, features vector).  Passing the width
     skips the extra pass Spark otherwise makes to find it."""
