@@ -6,6 +6,9 @@ words that hold a digit always, and any other word that few documents have
 in that place.  What stays is the line's template, and lines whose template
 recurs across documents are dropped.
 
+A line of one to three words has no room for fields, so its own text is its
+template.
+
 Counting comes first and generalising second: exact repeats are settled by
 one count, so only the rest of the lines in busy leaves is taken apart.
 """
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from fitloom.session import shared_root
 from fitloom.sources.tables import read_table
 
-#: Leading words that place a line in the tree, words that a line needs to be judged, and
+#: Leading words that place a line in the tree, words that a line needs to have fields, and
 #: documents in which a template recurs.
 DEPTH, LEAST_WORDS, DOCUMENTS = 3, 4, 3
 #: Sets of templates and leaves up to this size are broadcast.
@@ -42,8 +45,9 @@ def _spread(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
-    """Every line of at least ``LEAST_WORDS`` words: its place, the hashes of
-    its template and its leaf, and its words with ``<*>`` for those with a digit."""
+    """Every line with words: its place, the hashes of its template and its
+    leaf, and its words with ``<*>`` for those with a digit.  A line of fewer
+    than ``LEAST_WORDS`` words keeps them all and has a leaf of its own."""
 
     def parse(batches):
         digit = re.compile(r"\d")
@@ -52,11 +56,14 @@ def _parsed(docs: DataFrame) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 for at, line in enumerate((text.as_py() or "").split("\n")):
                     words = line.split()
-                    if len(words) < LEAST_WORDS:
+                    if not words:
                         continue
-                    if digit.search(line):
-                        words = ["<*>" if digit.search(w) else w for w in words]
-                    content, leaf = " ".join(words), " ".join([str(len(words)), *words[:DEPTH]])
+                    depth = len(words)
+                    if len(words) >= LEAST_WORDS:
+                        depth = DEPTH
+                        if digit.search(line):
+                            words = ["<*>" if digit.search(w) else w for w in words]
+                    content, leaf = " ".join(words), " ".join([str(len(words)), *words[:depth]])
                     rows.append((doc_id, at, _hash(content), _hash(leaf), content))
             columns = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES)], _NAMES)
@@ -79,8 +86,8 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     """doc_id and ``line`` (from 0) of the lines whose template recurs.
 
     A template recurs if at least ``DOCUMENTS`` documents have it; its lines
-    in the document with the smallest id are kept.  Lines of fewer than
-    ``LEAST_WORDS`` words are never dropped.
+    in the document with the smallest id are kept.  Lines without words are
+    never dropped.
     """
     shared_root(docs.sparkSession)
     parsed = _parsed(docs)

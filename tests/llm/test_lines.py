@@ -15,7 +15,7 @@ def test_templates(spark):
     rows += [(10, None, "x"), (11, "", "x"), (12, own[0] + "\n" + own[0], "x"), (13, "a b c d e " * 50_000, "x"), (13, "z", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lines string")
     got = {(r.doc_id, r.text): r.dropped_lines for r in drop_recurring_lines(docs).collect()}
-    want = {(0, rows[0][1]): 0} | {(k, "\n".join([own[k], "", "Yes."])): 2 for k in range(1, 6)}
+    want = {(0, rows[0][1]): 0} | {(k, "\n".join([own[k], ""])): 3 for k in range(1, 6)}
     assert got == want | {(i, t): 0 for i, t, _ in rows[6:]}
     whole = {r.doc_id: r.text for r in drop_recurring_lines(docs, copies_whole=True).where("doc_id < 6").collect()}
     assert whole == {i: t for i, t, _ in rows[:6]}
@@ -23,6 +23,14 @@ def test_templates(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines(spark):
+    # Made-up documents.
+    texts = ["All rights reserved.\nPage 1\nHome", "Page 2\nAll rights  reserved.\nHome", "Page 3\n \nAll rights reserved."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "Page 2\nHome", 2: "Page 3\n "}
+
+
 def test_delivered_documents(spark):
     base = data_dir("sf0.01")
     before = {r.doc_id: r.text.split("\n") for r in spark.read.parquet(f"{base}/documents.parquet").collect()}
@@ -36,7 +44,7 @@ def test_delivered_documents(spark):
         kept = after[doc_id].text.split("\n")
         assert len(lines) - after[doc_id].dropped_lines == (len(kept) if after[doc_id].text or "" in lines else 0)
         for line in set(lines):
-            if len(line.split()) >= 4 and len(held[line]) >= 3 and held[line][0] != doc_id:
+            if line.split() and len(held[line]) >= 3 and held[line][0] != doc_id:
                 assert line not in kept
-            if len(line.split()) < 4:
+            if not line.split():
                 assert line in kept
