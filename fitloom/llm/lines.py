@@ -6,8 +6,8 @@ words that hold a digit always, and any other word that few documents have
 in that place.  What stays is the line's template, and lines whose template
 recurs across documents are dropped.
 
-A line of one to three words has no room for fields, so its own text is its
-template.
+A line of one to three words, or one made mostly of words with digits, has too
+little fixed text to be told by it, so its own text is its template.
 
 Counting comes first and generalising second: exact repeats are settled by
 one count, so only the rest of the lines in busy leaves is taken apart.
@@ -47,7 +47,8 @@ def _spread(rows: DataFrame, key: str) -> DataFrame:
 def _parsed(docs: DataFrame) -> DataFrame:
     """Every line with words: its place, the hashes of its template and its
     leaf, and its words with ``<*>`` for those with a digit.  A line of fewer
-    than ``LEAST_WORDS`` words keeps them all and has a leaf of its own."""
+    than ``LEAST_WORDS`` words, or with a smaller share than ``FIXED`` of words
+    without a digit, keeps them all and has a leaf of its own."""
 
     def parse(batches):
         digit = re.compile(r"\d")
@@ -60,9 +61,9 @@ def _parsed(docs: DataFrame) -> DataFrame:
                         continue
                     depth = len(words)
                     if len(words) >= LEAST_WORDS:
-                        depth = DEPTH
-                        if digit.search(line):
-                            words = ["<*>" if digit.search(w) else w for w in words]
+                        masked = ["<*>" if digit.search(w) else w for w in words] if digit.search(line) else words
+                        if (len(words) - masked.count("<*>")) / len(words) >= FIXED:
+                            words, depth = masked, DEPTH
                     content, leaf = " ".join(words), " ".join([str(len(words)), *words[:depth]])
                     rows.append((doc_id, at, _hash(content), _hash(leaf), content))
             columns = zip(*rows) if rows else [()] * 5

@@ -31,6 +31,15 @@ def test_short_lines(spark):
     assert got == {0: texts[0], 1: "Page 2\nHome", 2: "Page 3\n "}
 
 
+def test_lines_of_numbers(spark):
+    # Made-up documents: the rows of a table differ, its first row and a page mark recur.
+    row = lambda k: f"2024-01-0{k} {k}7 {k * k}.5 x{k}\ntotal {k}1 {k}2 {k}3"
+    texts = [f"0 10 20 30\n{row(k)}\nPage {k} of 12 pages" for k in range(1, 6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert got == {0: texts[0]} | {k: row(k + 1) for k in range(1, 5)}
+
+
 def test_delivered_documents(spark):
     base = data_dir("sf0.01")
     before = {r.doc_id: r.text.split("\n") for r in spark.read.parquet(f"{base}/documents.parquet").collect()}
