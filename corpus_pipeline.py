@@ -28,8 +28,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that recur; whole copies are left to the next stage."""
-    cut = drop_recurring_lines(docs, copies_whole=True).drop("dropped_lines")
+    """All documents, without lines that recur."""
+    cut = drop_recurring_lines(docs).drop("dropped_lines")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

@@ -117,14 +117,11 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     return later(exact).union(later(general))
 
 
-def drop_recurring_lines(docs: DataFrame, copies_whole: bool = False) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with recurring lines cut from ``text``, and their number in ``dropped_lines``.
 
     All rows and other columns stay; a text can become empty, and a null text
-    stays null.  With ``copies_whole`` a text that would lose more than half
-    of its characters is left as it is: such a document is a copy of others,
-    which near-duplicate removal judges better when it is whole.  Rows that
-    repeat a doc_id lose the same line numbers.
+    stays null.  Rows that repeat a doc_id lose the same line numbers.
     """
     dropped = recurring_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     parts = F.split("row.text", "\n")
@@ -133,8 +130,6 @@ def drop_recurring_lines(docs: DataFrame, copies_whole: bool = False) -> DataFra
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"))
     found = rows.join(dropped.withColumnRenamed("doc_id", "_id"), "_id", "left").withColumn("parts", parts)
     cut = found.withColumn("left", F.when(F.col("lines").isNotNull(), text))
-    if copies_whole:
-        cut = cut.withColumn("left", F.when(2 * F.length("left") >= F.length("row.text"), F.col("left")))
     others = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("text", "dropped_lines")]
     changed = F.col("left").isNotNull()
     out = cut.select(*others, F.coalesce("left", "row.text").alias("text"), F.when(changed, F.size("lines")).otherwise(0).alias("dropped_lines"))

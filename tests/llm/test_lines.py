@@ -17,8 +17,6 @@ def test_templates(spark):
     got = {(r.doc_id, r.text): r.dropped_lines for r in drop_recurring_lines(docs).collect()}
     want = {(0, rows[0][1]): 0} | {(k, "\n".join([own[k], ""])): 3 for k in range(1, 6)}
     assert got == want | {(i, t): 0 for i, t, _ in rows[6:]}
-    whole = {r.doc_id: r.text for r in drop_recurring_lines(docs, copies_whole=True).where("doc_id < 6").collect()}
-    assert whole == {i: t for i, t, _ in rows[:6]}
     assert drop_recurring_lines(docs.limit(0)).columns == ["doc_id", "text", "lines", "dropped_lines"]
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 

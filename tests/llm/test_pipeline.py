@@ -22,6 +22,15 @@ def test_stages(spark, tmp_path):
     assert packed.select("doc_id").distinct().count() == counts[4]
 
 
+def test_pages_of_boilerplate(spark):
+    # Made-up pages that consist mostly of lines which others have too.
+    notice, menu = "All rights reserved by the owners of this site", "Read more about us and our many partners"
+    texts = [notice, menu, f"{menu}\n{notice}\nOpen on Monday", f"{notice}\n{menu}\nClosed for now"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.remove_boilerplate(spark, docs, "").collect()}
+    assert got == {i: (t, len(t)) for i, t in enumerate([notice, menu, "Open on Monday", "Closed for now"])}
+
+
 def test_odd_documents(spark):
     base = data_dir("odd")
     assert corpus_pipeline.run(spark, base).count() > 0
