@@ -60,7 +60,10 @@ def _block(table: pa.Table, scale: int) -> dict[int, tuple[np.ndarray, np.ndarra
 
 def _summary(x: np.ndarray, segments: int) -> np.ndarray:
     """Segment means and deviations, each weighted by the root of the segment's
-    length: distances between summaries are the lower bounds."""
+    length: distances between summaries are the lower bounds.  Vectors of
+    length 0 have zeros."""
+    if not x.shape[1]:
+        return np.zeros((len(x), 2))
     parts = np.array_split(x, min(segments, x.shape[1]), axis=1)
     return np.hstack([np.stack([math.sqrt(p.shape[1]) * f(p, axis=1) for p in parts], axis=1) for f in (np.mean, np.std)])
 

@@ -34,7 +34,7 @@ def test_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "QUERIES", 7)
     rng = np.random.default_rng(1)
     rows = [(i, [float(v) for v in rng.normal(size=9).round(1)]) for i in range(200)]
-    rows += [(300, None), (301, [None] * 9), (302, [float("nan")] * 9), (303, [float("inf")] * 9), (304, []), (305, [1.0]),
+    rows += [(300, None), (301, [None] * 9), (302, [float("nan")] * 9), (303, [float("inf")] * 9), (304, []), (315, []), (305, [1.0]),
              (310, [2.0]), (306, rows[0][1]), (0, rows[0][1]), (5, rows[6][1]), (320, [1e12, 1e3]), (330, [-1e9, 1e9])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("id", F.lit("clash"))
     assert result(top_inner_products(df, F.col("vec_id") % 5 == 0)) == brute(rows, lambda i: i % 5 == 0)
