@@ -70,7 +70,7 @@ def test_first_trees_are_a_forest(spark):
     rows = [(float(i % 3), Vectors.dense([i % 3 + (i * 7 % 5) / 3, i % 11])) for i in range(300)]
     data = spark.createDataFrame(rows, ["label", "features"])
     model = forest_classifier(3, num_trees=12, max_depth=3).fit(data)
-    whole, one = growing_forest_accuracy(model, data, [12, 1])
+    whole, one = growing_forest_accuracy(model._java_obj, data, [12, 1])
     assert whole == accuracy_of(model.transform(data))
     assert one == accuracy_of(model.trees[0].setPredictionCol("prediction").setProbabilityCol("p").transform(data))
 
