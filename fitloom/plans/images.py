@@ -107,6 +107,12 @@ def current_labels(events: DataFrame) -> DataFrame:
     )
 
 
+def current_labelers(events: DataFrame) -> DataFrame:
+    """image_id and the ``labeler`` who gave its current digit."""
+    latest = F.max(F.when(usable(), F.struct("labeled_at", "label_id", "labeler")))
+    return events.groupBy("image_id").agg(latest.alias("_latest")).where("_latest is not null").select("image_id", "_latest.labeler")
+
+
 def merge_labels(current: DataFrame, events: DataFrame) -> DataFrame:
     """Upsert new label events into a current-label table keyed by image_id.
 

@@ -19,16 +19,19 @@ from pyspark.ml.feature import StringIndexer, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from fitloom.functions.vectors import vector_parts, vector_schema
+from fitloom.functions.hashing import key_hash32
+from fitloom.functions.vectors import dense_vector, vector_parts, vector_schema
 from fitloom.operators import gp
 from fitloom.operators import models as M
+from fitloom.operators.positions import with_position
 from fitloom.operators.splits import nested_split, kfold, train_test, weighted_split
 from fitloom.operators.tables import write_and_read, write_outputs
 from fitloom.operators.tuning import (
     best_index, fold_tasks, rmse_of, score_candidates, trials_frame,
 )
-from fitloom.plans.trials import FOREST_GRID, distinct_trials, grid_points, top_candidates
+from fitloom.plans.trials import FOREST_GRID, distinct_trials, exact_mean, grid_points, top_candidates
 from fitloom.session import run_folder
 from fitloom.sources.libsvm import (
     read_catalog, read_libsvm, valid_samples, with_features, write_libsvm, write_libsvm_text,
@@ -160,6 +163,41 @@ def svm_forest_regression(spark: SparkSession, base: str, dataset: str = "grid_l
     return _regression(spark, base, dataset, seed, M.forest_regressor(seed))
 
 
+def shuffled_slots(test: DataFrame, seed: int) -> DataFrame:
+    """Each sample once for each slot, with the slot's value from another sample.
+
+    Samples are put into a random order for each slot, and everyone takes the
+    value of the next.  Columns: sample_id, slot, label, features."""
+    dense = test.select("sample_id", vector_to_array("features").alias("values"))
+    cells = dense.select("sample_id", F.posexplode("values").alias("slot", "value"))
+    draw = key_hash32(F.concat_ws(":", "slot", "sample_id"), seed, "shuffle")
+    placed = with_position(cells.withColumn("draw", draw), ["draw", "sample_id"], within=["slot"], total_col="total")
+    dealt = placed.select("slot", ((F.col("pos") + 1) % F.col("total")).alias("pos"), F.col("value").alias("other"))
+    changed = placed.join(dealt, ["slot", "pos"]).select("sample_id", "slot", "other")
+    values = F.transform("values", lambda v, i: F.when(i == F.col("slot"), F.col("other")).otherwise(v))
+    return changed.join(dense, "sample_id").join(test.select("sample_id", "label"), "sample_id").select(
+        "sample_id", "slot", "label", dense_vector(values).alias("features"))
+
+
+def svm_slot_importance(spark: SparkSession, base: str, dataset: str = "grid_load", seed: int = SEED) -> DataFrame:
+    """How much the forest's test error rises when the values of one slot are shuffled.
+
+    The forest is that of ``svm_forest_regression`` and is fitted once."""
+    train, test = train_test(training_samples(spark, base, [dataset]), "sample_id", seed)
+    squared = (F.col("prediction") - F.col("label")) ** 2
+    with M.cached(train, test):
+        model = M.forest_regressor(seed).fit(train)
+        # Exact sums: a slot with one value leaves the error as it was, to the last bit.
+        error = lambda scored, *by: scored.withColumn("squared", squared).groupBy(*by).agg(F.sqrt(exact_mean("squared")).alias("rmse"))
+        before = error(model.transform(test)).first()["rmse"]
+        after = error(model.transform(shuffled_slots(test, seed)), "slot")
+        importance = F.col("rmse") - F.lit(before)
+        found = after.select("slot", F.lit(before).alias("base_rmse"), F.col("rmse").alias("shuffled_rmse"), importance.alias("importance"))
+        # One row for each slot of the vector, however many samples there are.
+        rank = F.row_number().over(Window.orderBy(F.desc("importance"), "slot"))
+        return write_outputs(spark, "svm_slot_importance", {"slots": found.withColumn("rank", rank)})["slots"]
+
+
 def svm_gbt_regression(spark: SparkSession, base: str, dataset: str = "grid_load", iterations: int = 10,
                        seed: int = SEED) -> DataFrame:
     """Held-out rmse of boosted regression trees."""
