@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from fitloom.llm.labelled import is_held_out, training_documents
 from fitloom.sources.tables import read_table
 
-#: Documents of each class that the network learns from, and their greatest size in bytes.
-PER_CLASS, TRAINING_BYTES = 3000, 20_000
+#: Documents of each class that the network learns from, and the bytes of text after which no more are drawn.
+PER_CLASS, TRAINING_BYTES = 3000, 30_000_000
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 15, 16, 8, (1, 2, 3)
 _PADS = max(WIDTHS) - 1
 _COLUMNS = FILTERS * sum(WIDTHS)
@@ -195,13 +195,12 @@ def _threshold(scores: np.ndarray, y: np.ndarray) -> float:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS, most_bytes: int = TRAINING_BYTES) -> TextNet:
     """Learn ``labels.toxic`` from at most ``per_class`` documents of each class.
 
-    Only labelled texts of up to ``most_bytes`` are learned from, which bounds
+    Fewer are drawn where their texts reach ``most_bytes`` first, which bounds
     what reaches the driver.  A fifth of them sets the threshold of each
     language with at least ten texts of either class; others use 0.5.
-    Without both classes every score stays below 0.5.
+    Without both classes, as in an empty table, every score stays below 0.5.
     """
-    small = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= most_bytes)
-    rows = training_documents(small, labels, "toxic", per_class).orderBy("doc_id").toPandas()
+    rows = training_documents(docs, labels, "toxic", per_class, most_bytes).orderBy("doc_id").toPandas()
     y = rows["label"].to_numpy(np.int64)
     if len(set(y)) < 2:
         return TextNet(np.zeros((BUCKETS, SIZE)), np.zeros((SIZE, _COLUMNS)), np.zeros(FILTERS * len(WIDTHS)), -1.0)

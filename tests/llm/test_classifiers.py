@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from fitloom.llm import toxicity
+from fitloom.llm.labelled import training_documents
 from fitloom.llm.quality import document_quality, fit_quality, fit_trees, score_quality, statistics
 from fitloom.llm.toxicity import _Reader, document_toxicity, fit_net, fit_toxicity, score_toxicity
 from tests.conftest import data_dir
@@ -60,3 +61,52 @@ def test_score_does_not_depend_on_steps(monkeypatch):
     monkeypatch.setattr(toxicity, "_WORDS", 10)
     assert np.allclose(_Reader(net).score(texts), whole)
     assert np.allclose([_Reader(net).score([t])[0] for t in texts], whole)
+
+
+def test_net_against_plain_convolution():
+    rng = np.random.default_rng(5)
+    net = toxicity.TextNet(rng.normal(size=(toxicity.BUCKETS, toxicity.SIZE)), rng.normal(size=(toxicity.SIZE, toxicity._COLUMNS)),
+                           rng.normal(size=toxicity.FILTERS * len(toxicity.WIDTHS)), 0.1)
+
+    def plain(text):
+        words = [net.table[toxicity.word_buckets(w)].mean(axis=0) for w in text.lower().split()]
+        total, column = net.bias, 0
+        for i, width in enumerate(toxicity.WIDTHS):
+            for f in range(toxicity.FILTERS):
+                at = [sum(words[p + k] @ net.filters[:, column + k * toxicity.FILTERS + f] for k in range(width) if p + k < len(words))
+                      for p in range(len(words))]
+                total += net.out[i * toxicity.FILTERS + f] * max([0, *at])
+            column += width * toxicity.FILTERS
+        return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+
+    texts = ["", "one", "Two words", " ".join(rng.choice(["a", "b.", "Cé", "dd"], 40))]
+    assert np.allclose(_Reader(net).score(texts), [plain(t) for t in texts], atol=1e-4)
+
+
+def test_trees_against_walking_each():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(300, 4))
+    trees = fit_trees(x, (x[:, 0] * x[:, 1] > 0).astype(int), np.ones(300), trees=12, depth=3)
+
+    def plain(row):
+        total = trees.base
+        for feature, threshold, value in zip(trees.feature, trees.threshold, trees.value):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + (2 if row[feature[node]] > threshold[node] else 1)
+            total += value[node - len(feature)]
+        return 1 / (1 + np.exp(-total))
+
+    assert np.allclose(trees.score(x), [plain(row) for row in x])
+
+
+def test_texts_of_any_length_are_drawn(spark):
+    # Made-up documents: all toxic ones are long.
+    docs = [(i, ("fine words here " * 3 if i % 2 else f"vile{i % 3} thing " * 4000), "en") for i in range(400)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(400)], "doc_id long, toxic int")
+    drawn = training_documents(frame, labels, "toxic", 100, most_bytes=1_000_000).groupBy("label").count()
+    size = len(docs[0][1])
+    assert {r.label: r["count"] for r in drawn.collect()} == {0: 100, 1: -(-1_000_000 // size)}
+    scores = {r.doc_id: r.score for r in score_toxicity(frame, fit_toxicity(frame, labels, 60)).collect()}
+    assert all((s >= 0.5) == (i % 2 == 0) for i, s in scores.items())
