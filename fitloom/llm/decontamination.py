@@ -8,11 +8,15 @@ if in some stretch of up to ``WINDOW`` words at least ``SIMILARITY`` of them
 agree in place.
 
 With the two masks below, every stretch of 15 to 20 words that passes this
-check holds at least one hit.
+check holds at least one hit.  An item of fewer words is cut into one run more
+than words may differ, so at least one run is whole wherever the item passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,8 @@ from fitloom.sources.tables import read_table
 
 #: The word positions that each seed looks at.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
+#: Items of fewer words are found by runs instead.
+MASKED_WORDS = 15
 WINDOW, SIMILARITY = 20, 0.8
 #: Benchmark seeds and hits up to this many rows are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -32,14 +38,19 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(texts: DataFrame, *keys: str) -> DataFrame:
+def run_length(words: int) -> int:
+    """The length of the runs that an item of fewer than ``MASKED_WORDS`` words is cut into."""
+    return words // (words - ceil(SIMILARITY * words) + 1)
+
+
+def _seeds(texts: DataFrame, masks: Sequence[tuple[int, ...]], *keys: str) -> DataFrame:
     """A row with ``keys``, ``seed`` and word position ``at`` for each mask and position."""
-    span = 1 + max(map(max, MASKS))
+    span = 1 + max(map(max, masks))
     ahead = [F.slice("words", k + 1, F.greatest(F.size("words") - k, F.lit(0))).alias(f"w{k}") for k in range(span)]
     rows = texts.select(*keys, F.posexplode(F.arrays_zip(*ahead)).alias("at", "w"))
     seeds = [
-        F.when(F.col(f"w.w{max(mask)}").isNotNull(), F.xxhash64(F.lit(m), *(F.col(f"w.w{k}") for k in mask)))
-        for m, mask in enumerate(MASKS)
+        F.when(F.col(f"w.w{max(mask)}").isNotNull(), F.xxhash64(F.lit(sum(1 << k for k in mask)), *(F.col(f"w.w{k}") for k in mask)))
+        for mask in masks
     ]
     return rows.select(*keys, "at", F.explode(F.array(*seeds)).alias("seed")).where("seed is not null")
 
@@ -54,16 +65,24 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Columns: doc_id, item_id, ``words`` (the length of the compared stretch),
     ``agreeing`` (its words that agree) and ``start`` (where the item would
     begin, in words of the document; negative if its beginning is cut off).
-    The best place of each pair is returned.  An item of under 15 words is
-    found where five of its words agree as one seed asks, an item of under
-    five words nowhere.  Null or empty texts share nothing; repeated rows count once.
+    The best place of each pair is returned.  Items of any length are found,
+    those of up to four words only where all words agree.  Null or empty
+    texts share nothing; repeated rows count once.
     """
     shared_root(docs.sparkSession)
     items = benchmark.where("text is not null").select("item_id", word_hashes(F.col("text")).alias("item")).distinct()
     texts = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    known = _seeds(items.withColumnRenamed("item", "words"), "item_id").withColumnRenamed("at", "item_at").checkpoint()
+    named = items.select("item_id", F.col("item").alias("words"), F.size("item").alias("n"))
+    short: dict[int, list[int]] = {}
+    for r in named.where((F.col("n") > 0) & (F.col("n") < MASKED_WORDS)).select("n").distinct().collect():
+        short.setdefault(run_length(r.n), []).append(r.n)
+    known = _seeds(named.where(F.col("n") >= MASKED_WORDS), MASKS, "item_id")
+    for run, sizes in short.items():
+        known = known.union(_seeds(named.where(F.col("n").isin(sizes)), [tuple(range(run))], "item_id").where(F.col("at") % run == 0))
+    known = known.withColumnRenamed("at", "item_at").checkpoint()
+    masks = [*MASKS, *(tuple(range(run)) for run in sorted(short))]
     hits = (
-        _seeds(texts, "doc_id").join(_sized(known), "seed")
+        _seeds(texts, masks, "doc_id").join(_sized(known), "seed")
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct().checkpoint()
     )
     pairs = texts.join(_sized(hits), "doc_id").join(_sized(items), "item_id")

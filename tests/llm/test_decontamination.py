@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from fitloom.llm.decontamination import MASKS, benchmark_overlaps, document_benchmark_overlaps
+from fitloom.llm.decontamination import MASKS, benchmark_overlaps, document_benchmark_overlaps, run_length
 from tests.conftest import data_dir
 
 
@@ -19,7 +19,7 @@ def overlaps(docs, items):
     found = set()
     for (d, text), (i, item) in itertools.product(docs, items):
         a, b = words(text), words(item)
-        if len(b) < 5:
+        if not b:
             continue
         n = min(20, len(b))
         for start in range(-len(b) + 1, len(a)):
@@ -36,6 +36,28 @@ def test_masks_miss_nothing():
             assert any(all(at + k not in lost for k in mask) for mask in MASKS for at in range(n - max(mask)))
 
 
+def test_runs_miss_nothing():
+    for n in range(1, 15):
+        run = run_length(n)
+        for lost in itertools.combinations(range(n), n - math.ceil(0.8 * n)):
+            assert any(not set(range(at, at + run)) & set(lost) for at in range(0, n - run + 1, run))
+
+
+def test_short_items(spark):
+    rng = random.Random(4)
+    vocabulary = [f"w{k}" for k in range(12)]
+    text = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
+    items = [(n, text(n)) for n in range(1, 15)]
+    docs = [(k, text(rng.randint(0, 40))) for k in range(60)]
+    for k in range(120):  # made-up copies with one or two other words
+        own = items[k % 14][1].split()
+        for _ in range(k % 3):
+            own[rng.randrange(len(own))] = "other"
+        docs.append((100 + k, f"Before {' '.join(own)} after"))
+    got = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == overlaps(docs, items)
+
+
 def test_replaced_words_and_odd_rows(spark):
     rng = random.Random(2)
     vocabulary = [f"wort{k}é" for k in range(300)]
@@ -60,7 +82,7 @@ def test_delivered_documents(spark, folder):
     base = data_dir(folder)
     items = [(r.item_id, r.text) for r in spark.read.parquet(f"{base}/benchmark.parquet").collect()]
     found = {(r.doc_id, r.item_id) for r in document_benchmark_overlaps(spark, base).collect()}
-    docs = [(r.doc_id, " ".join(words(r.text))) for r in spark.read.parquet(f"{base}/documents.parquet").collect()]
-    assert {(d, i) for d, t in docs for i, item in items if item and len(words(item)) > 4 and " ".join(words(item)) in t} <= found
-    near = {(d, i) for d, t in docs for i, item in items if (d, i) in found}
-    assert near == found and len(found) > 0
+    docs = {r.doc_id: " ".join(words(r.text)) for r in spark.read.parquet(f"{base}/documents.parquet").collect()}
+    assert {(d, i) for d, t in docs.items() for i, item in items if words(item) and f" {' '.join(words(item))} " in f" {t} "} <= found
+    text = dict(items)
+    assert found and all(overlaps([(d, docs[d])], [(i, text[i])]) for d, i in found)
