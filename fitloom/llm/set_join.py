@@ -36,7 +36,7 @@ SPLIT, CENTRAL = 4000, 500
 #: Shingles in over a hundredth of so many documents bypass the count, which would bring all their documents together.
 SAMPLE = 5000
 _OFTEN = 2**31 - 1
-_SENT = "place int, often boolean, sets binary, sizes binary, counts binary, shingles binary, held binary"
+_SENT = "place int, lot long, owners binary, shingles binary, held binary, sets binary, sizes binary"
 _SETS = "set long, size int, rare int, near int, shingles array<long>"
 _LINKS = "a long, b long"
 
@@ -85,33 +85,20 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(new) + 1, [len(columns[0])]])
 
 
-def _send(place, often, owner, size, shingle, held):
-    """One row for each place, its shingles packed by set.  The arrays are sorted by place and owner."""
-    rows = []
-    edges = _runs(place)
-    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        own = _runs(owner[a:b])
-        first = a + own[:-1]
-        rows.append((int(place[a]), often, owner[first].tobytes(), size[first].astype(np.int32).tobytes(),
-                     np.diff(own).astype(np.int32).tobytes(), shingle[a:b].tobytes(), held[a:b].astype(np.int32).tobytes() if len(held) else None))
-    types = (pa.int32(), pa.bool_(), *[pa.binary()] * 5)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 7, types)],
-                                      ["place", "often", "sets", "sizes", "counts", "shingles", "held"])
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers by byte position, so that their leading zeros lie together and compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
 
+def _values(planes: bytes | None, kind) -> np.ndarray:
+    raw = np.frombuffer(planes or b"", np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(raw.T).view(kind).ravel()
 
-def _receive(batches, often: bool | None = None):
-    """The arrays set, size, shingle and number of holders of all packed rows."""
-    parts = [[], [], [], []]
-    for batch in batches:
-        for row in batch.to_pylist():
-            if often is None or row["often"] == often:
-                counts = np.frombuffer(row["counts"], np.int32)
-                parts[0].append(np.repeat(np.frombuffer(row["sets"], np.int64), counts))
-                parts[1].append(np.repeat(np.frombuffer(row["sizes"], np.int32), counts))
-                parts[2].append(np.frombuffer(row["shingles"], np.int64))
-                parts[3].append(np.frombuffer(row["held"] or b"", np.int32))
-    types = (np.int64, np.int32, np.int64, np.int32)
-    return [np.concatenate([np.zeros(0, t), *p]) for p, t in zip(parts, types)]
+
+def _sent(rows: list[tuple]) -> pa.RecordBatch:
+    types = (pa.int32(), pa.int64(), *[pa.binary()] * 5)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 7, types)],
+                                      ["place", "lot", "owners", "shingles", "held", "sets", "sizes"])
 
 
 def frequent_shingles(docs: DataFrame, total: int) -> np.ndarray:
@@ -140,24 +127,26 @@ def sets_with_partners(docs: DataFrame) -> DataFrame:
     """
     total, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     tasks = 1 + size // TASK_BYTES
-    places = 4 * tasks
+    places = np.uint64(4 * tasks)
     frequent = frequent_shingles(docs, total)
 
-    def placed(shingle):
-        return (shingle.view(np.uint64) % np.uint64(places)).astype(np.int32)
-
     def spread(batches):
+        """Shingles go to the place of their hash, with the number of their set in its lot; the lot's sets go to its own place."""
         seen, keys, held, n = set(), [], [], 0
 
         def send():
-            sizes = np.array([len(h) for h in held], np.int32)
-            owner, size, shingle = np.repeat(np.array(keys, np.int64), sizes), np.repeat(sizes, sizes), np.concatenate(held)
+            sets, sizes = np.array(keys, np.int64), np.array([len(h) for h in held], np.int64)
+            lot = _key(sets)
+            owner, shingle = np.repeat(np.arange(len(sets), dtype=np.uint16), sizes), np.concatenate(held)
             often = np.isin(shingle, frequent) if len(frequent) else np.zeros(len(shingle), bool)
-            place = placed(shingle[~often])
+            yield _sent([(lot % int(places), lot, _planes(owner[often]), _planes(shingle[often]), None, sets.tobytes(), sizes.tobytes())])
+            owner, shingle = owner[~often], shingle[~often].view(np.uint64)
+            place = (shingle % places).astype(np.int32)
             order = np.argsort(place, kind="stable")
-            yield _send(place[order], False, owner[~often][order], size[~often][order], shingle[~often][order], shingle[:0])
-            if often.any():  # these go wherever, to be passed on to their sets
-                yield _send(np.full(often.sum(), placed(owner[:1])[0]), True, owner[often], size[often], shingle[often], shingle[:0])
+            owner, shingle, place = owner[order], shingle[order] // places, place[order]
+            edges = _runs(place)
+            yield _sent([(place[a], lot, _planes(owner[a:b]), _planes(shingle[a:b]), None, None, None)
+                         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())])
 
         for batch in batches:
             for text in batch["text"].to_pylist():
@@ -167,50 +156,74 @@ def sets_with_partners(docs: DataFrame) -> DataFrame:
                     keys.append(key)
                     held.append(own)
                     n += len(own)
-                    if n >= SENT:
+                    if n >= SENT or len(keys) == 1 << 16:
                         yield from send()
                         keys, held, n = [], [], 0
         if n:
             yield from send()
 
     def count(batches):
-        batches = list(batches)
-        owner, size, shingle, _ = _receive(batches, often=False)
+        """Shingles that several sets have go back to their lots."""
+        lots, owners, shared = [], [], []
+        for batch in batches:
+            rows = batch.to_pylist()
+            yield _sent([tuple(r.values()) for r in rows if r["sets"] is not None])
+            for r in rows:
+                if r["sets"] is None:
+                    lots.append(r["lot"])
+                    owners.append(_values(r["owners"], np.uint16))
+                    shared.append(_values(r["shingles"], np.uint64) * places + np.uint64(r["place"]))
+        if not lots:
+            return
+        names, lot = np.unique(np.array(lots, np.int64), return_inverse=True)
+        owner = np.repeat(lot << 16, [len(o) for o in owners]) | np.concatenate(owners)
+        shingle = np.concatenate(shared).view(np.int64)
         order = np.lexsort((owner, shingle))
-        order = order[_runs(owner[order], shingle[order])[:-1]] if len(order) else order
+        order = order[_runs(owner[order], shingle[order])[:-1]]
         holders = np.diff(_runs(shingle[order]))
         holders = np.repeat(holders, holders)
-        order, holders = order[holders > 1], holders[holders > 1]
-        often = _receive(batches, often=True)
-        owner, size, shingle = (np.concatenate([a[order], b]) for a, b in zip((owner, size, shingle), often))
-        holders = np.concatenate([holders, np.full(len(often[0]), _OFTEN)])
-        place = placed(owner)
-        order = np.lexsort((owner, place))
-        yield _send(place[order], False, owner[order], size[order], shingle[order], holders[order])
+        order, holders = order[holders > 1], np.minimum(holders[holders > 1], _OFTEN - 1).astype(np.int32)
+        back = np.argsort(owner[order], kind="stable")
+        owner, shingle, holders = owner[order][back], shingle[order][back], holders[back]
+        edges = _runs(owner >> 16)
+        for at in range(0, len(edges) - 1, 1000):
+            yield _sent([(names[owner[a] >> 16] % int(places), names[owner[a] >> 16], _planes((owner[a:b] & 0xFFFF).astype(np.uint16)),
+                          _planes(shingle[a:b]), _planes(holders[a:b]), None, None)
+                         for a, b in zip(edges[at:at + 1000].tolist(), edges[at + 1:at + 1001].tolist())])
 
     def gather(batches):
-        owner, size, shingle, holders = _receive(batches)
-        order = np.lexsort((shingle, holders, owner))
-        order = order[_runs(owner[order], shingle[order])[:-1]] if len(order) else order
-        owner, size, shingle = owner[order], size[order].astype(np.int64), shingle[order]
-        edges = _runs(owner)
-        first, shared = edges[:-1], np.diff(edges)
-        size = size[first]
-        rare = size - shared
-        kept = WHOLE * shared >= PART * size
-        near = size - -(-PART * size // WHOLE) + 1 - rare
-        shingle = shingle[np.repeat(kept, shared)]
-        for a in range(0, int(kept.sum()), 1000):
-            some = slice(a, a + 1000)
-            ends = np.concatenate([[0], np.cumsum(shared[kept])])
-            offsets = ends[a:a + 1001]
-            lists = pa.ListArray.from_arrays((offsets - offsets[0]).astype(np.int32), shingle[offsets[0]:offsets[-1]])
-            columns = [pa.array(c[kept][some], t) for c, t in ((owner[first], pa.int64()), (size, pa.int32()), (rare, pa.int32()), (near, pa.int32()))]
-            yield pa.RecordBatch.from_arrays([*columns, lists], ["set", "size", "rare", "near", "shingles"])
+        """Every lot puts its sets together again."""
+        lots: dict[int, list[dict]] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                lots.setdefault(row["lot"], []).append(row)
+        for rows in lots.values():
+            table = next(r for r in rows if r["sets"] is not None)
+            key, size = (np.frombuffer(table[c], np.int64) for c in ("sets", "sizes"))
+            owner, shingle = (np.concatenate([_values(r[c], t) for r in rows]) for c, t in (("owners", np.uint16), ("shingles", np.int64)))
+            holders = np.concatenate([_values(r["held"], np.int32) if r["held"] is not None
+                                      else np.full(len(r["owners"]) // 2, _OFTEN, np.int32) for r in rows])
+            order = np.lexsort((shingle, holders, owner))
+            order = order[_runs(owner[order], shingle[order])[:-1]]
+            owner, shingle = owner[order], shingle[order]
+            edges = _runs(owner)
+            shared, own = np.diff(edges), owner[edges[:-1]]
+            size, key = size[own], key[own]
+            kept = WHOLE * shared >= PART * size
+            shingle, shared, size, key = shingle[np.repeat(kept, shared)], shared[kept], size[kept], key[kept]
+            rare = size - shared
+            near = size - -(-PART * size // WHOLE) + 1 - rare
+            ends = np.concatenate([[0], np.cumsum(shared)])
+            for a in range(0, len(key), 1000):
+                some, offsets = slice(a, a + 1000), ends[a:a + 1001]
+                lists = pa.ListArray.from_arrays((offsets - offsets[0]).astype(np.int32), shingle[offsets[0]:offsets[-1]])
+                columns = [pa.array(c[some], t) for c, t in ((key, pa.int64()), (size, pa.int32()), (rare, pa.int32()), (near, pa.int32()))]
+                yield pa.RecordBatch.from_arrays([*columns, lists], ["set", "size", "rare", "near", "shingles"])
 
     sent = _texts(docs).mapInArrow(spread, _SENT)
     counted = sent.repartition(tasks, "place").mapInArrow(count, _SENT)
-    return counted.repartition(tasks, "place").mapInArrow(gather, _SETS)
+    # Copies in different lots come back more than once, with the same shingles in the same order.
+    return counted.repartition(tasks, "place").mapInArrow(gather, _SETS).dropDuplicates(["set"])
 
 
 class _Group:
