@@ -57,8 +57,10 @@ def pack_evenly(df: DataFrame, order: str, fields: Sequence[str], num_blocks: in
 
 
 def shape(blocks: DataFrame, width_field: str, element_type: str) -> DataFrame:
-    """One row: block count, total rows, smallest and largest row width, element type."""
-    widths = F.transform("rows", lambda r: F.size(r[width_field]))
+    """One row: block count, total rows, smallest and largest row width, element type.
+
+    ``width_field`` holds each row's width, so the blocks need not carry the values themselves."""
+    widths = F.transform("rows", lambda r: r[width_field])
     return blocks.agg(
         F.count(F.lit(1)).alias("n_blocks"),
         F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),

@@ -229,15 +229,17 @@ def image_block_zip(spark: SparkSession, base: str, block_size: int = BLOCK_SIZE
 
 def image_block_shape(spark: SparkSession, base: str, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Block count, rows, width range and element type of the packed images."""
-    blocks = image_blocks(spark, base, block_size)
-    element = blocks.schema["rows"].dataType.elementType["pixels"].dataType.elementType.simpleString()
-    return blk.shape(blocks, "pixels", element)
+    images = valid_images(spark, base)
+    widths = images.select("image_id", F.size("pixels").alias("width"))
+    element = images.schema["pixels"].dataType.elementType.simpleString()
+    return blk.shape(blk.pack(widths, "image_id", ["width"], block_size), "width", element)
 
 
 def image_block_counts(spark: SparkSession, base: str, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Images per block, their total, and the expected number of valid images."""
-    counted = blk.counts(image_blocks(spark, base, block_size))
-    expected = valid_images(spark, base).agg(F.count(F.lit(1)).alias("expected_rows"))
+    ids = valid_images(spark, base).select("image_id")
+    counted = blk.counts(blk.pack(ids, "image_id", ["image_id"], block_size))
+    expected = ids.agg(F.count(F.lit(1)).alias("expected_rows"))
     # ``expected`` is a one-row aggregate, joined on a constant key.
     return counted.withColumn("_k", F.lit(1)).join(
         F.broadcast(expected.withColumn("_k", F.lit(1))), "_k").drop("_k")
