@@ -49,7 +49,7 @@ def svm_dataset_profile(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum(is_skipped(trimmed_line()).cast("long")).alias("skipped"),
     )
-    parsed = parse_lines(lines, catalog)
+    parsed = parse_lines(lines, catalog, width_from_data=False)
     per_parse = parsed.groupBy("dataset").agg(
         F.sum(F.col("valid").cast("long")).alias("valid"),
         F.sum((~F.col("valid")).cast("long")).alias("invalid"),

@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import sparse_storage
+from fitloom.operators.tables import write_and_read
+from fitloom.session import run_folder
 from fitloom.sources.tables import read_table
 
 # A finite decimal number: optional sign, digits with optional fraction (or a
@@ -146,32 +148,39 @@ def parse_tokens(keyed: DataFrame, declared_col: str = "num_features") -> DataFr
     )
 
 
-def parse_lines(lines: DataFrame, catalog: DataFrame, width_from_data: bool = True) -> DataFrame:
-    """Parse delivered lines into one row per non-skipped line key.
+def parse_keys(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One parsed row per non-skipped line key, with the dataset's declared
+    ``num_features`` and the largest 1-based index of a valid line.
 
-    ``catalog`` has one row per dataset (dataset, num_features).  ``width`` is
-    the declared ``num_features``; for undeclared datasets it is the largest
-    index over the dataset's valid lines when ``width_from_data``, else null.
-    The per-dataset tables joined here have one row per dataset, a size fixed
-    by the catalogue rather than by the data, and are broadcast.
+    ``catalog`` has one row per dataset, a size fixed by the catalogue rather
+    than by the data, and is broadcast.
     """
     keyed = distinct_line_keys(lines)
     keyed = keyed.where(~is_skipped(trimmed_line()))
     decl = catalog.select("dataset", F.col("num_features").cast("int").alias("num_features"))
-    keyed = keyed.join(F.broadcast(decl), "dataset", "left")
-    parsed = parse_tokens(keyed)
+    return parse_tokens(keyed.join(F.broadcast(decl), "dataset", "left"))
+
+
+def with_width(parsed: DataFrame, width_from_data: bool = True) -> DataFrame:
+    """The rows of ``parse_keys`` with ``width``: the declared one or, for an
+    undeclared dataset, the largest index over its valid lines when
+    ``width_from_data``, else null."""
+    width = F.col("num_features")
     if width_from_data:
         widths = parsed.where("valid").groupBy("dataset").agg(F.max("max_index").alias("_data_width"))
         parsed = parsed.join(F.broadcast(widths), "dataset", "left")
-        width = F.coalesce(F.col("num_features"), F.col("_data_width"))
-    else:
-        width = F.col("num_features")
+        width = F.coalesce(width, F.col("_data_width"))
     return parsed.select(
         "sample_id", "dataset", "file_name", "line_no", "valid", "error", "label",
         width.cast("int").alias("width"), "indices", "values",
     )
 
 
+def parse_lines(lines: DataFrame, catalog: DataFrame, width_from_data: bool = True) -> DataFrame:
+    """Parse delivered lines into one row per non-skipped line key, see ``with_width``."""
+    return with_width(parse_keys(lines, catalog), width_from_data)
+
+
 def read_catalog(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "svm_datasets")
 
@@ -184,11 +193,15 @@ def read_lines(spark: SparkSession, base: str, datasets: Sequence[str] | None =
 
 
 def parsed_samples(spark: SparkSession, base: str, datasets: Sequence[str] | None = None) -> DataFrame:
-    """Every non-skipped line key of the chosen datasets, parsed and validated."""
+    """Every non-skipped line key of the chosen datasets, parsed and validated.
+
+    The text is parsed once and the result stored below the shared folder, so
+    whatever a job derives from it starts from numbers."""
     catalog = read_catalog(spark, base)
     if datasets:
         catalog = catalog.where(F.col("dataset").isin(list(datasets)))
-    return parse_lines(read_lines(spark, base, datasets), catalog)
+    parsed = parse_keys(read_lines(spark, base, datasets), catalog)
+    return with_width(write_and_read(parsed, f"{run_folder(spark, 'parsed_samples')}/parsed"))
 
 
 def valid_samples(spark: SparkSession, base: str, datasets: Sequence[str] | None = None) -> DataFrame:
