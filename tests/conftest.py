@@ -24,7 +24,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="fitloom-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fitloom-tests-"))
     yield session
 
 
