@@ -34,8 +34,10 @@ WARC_RECORD = (
     "record_id string, record_type string, url string, date string, refers_to string, http string, "
     "payload_bytes long, payload_digest string, payload binary"
 )
-#: Records per WARC file, so that files stay of a size one task can read.
-FILE_RECORDS = 20_000
+#: Bytes of a WARC file before compression, so that one task can read it whole.
+FILE_BYTES = 128_000_000
+#: Header bytes of a record, about.
+_HEAD_BYTES = 500
 _CRLF = "\r\n"
 _FIRST_IN_PARTITION = (1 << 33) - 1
 
@@ -142,8 +144,18 @@ def to_warc(records: DataFrame, order: Column | None = None, least_bytes: int =
     )
 
 
-def write_warc(records: DataFrame, folder: str) -> None:
-    """Write the result of ``to_warc`` as gzipped WARC 1.1 files into the new folder ``folder``."""
+def records_per_file(records: DataFrame, file_bytes: int) -> int:
+    """How many records of average size fill a file of ``file_bytes``; 1 at least."""
+    size = F.coalesce(F.octet_length("http"), F.lit(0)) + F.coalesce(F.octet_length("payload"), F.lit(0)) + _HEAD_BYTES
+    return max(1, int(file_bytes / (records.agg(F.avg(size)).first()[0] or _HEAD_BYTES)))
+
+
+def write_warc(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write the result of ``to_warc`` as gzipped WARC 1.1 files into the new folder ``folder``.
+
+    Files hold about ``file_bytes`` before compression: as many records as fill
+    them on average.  A single record is never cut, however long."""
+    most = records_per_file(records, file_bytes)
     revisit = F.col("record_type") == "revisit"
     http, payload = F.col("http").cast("string"), F.col("payload").cast("string")
     block = F.when(revisit, http).otherwise(F.concat(http, payload))
@@ -175,10 +187,10 @@ def write_warc(records: DataFrame, folder: str) -> None:
         ),
         F.lit(about + _CRLF * 2),
     )
-    opens = F.monotonically_increasing_id().bitwiseAND(F.lit(_FIRST_IN_PARTITION)) % FILE_RECORDS == 0
+    opens = F.monotonically_increasing_id().bitwiseAND(F.lit(_FIRST_IN_PARTITION)) % most == 0
     (
         records.select(F.concat(F.when(opens, info).otherwise(""), record).alias("value"))
-        .write.option("lineSep", _CRLF * 2).option("maxRecordsPerFile", FILE_RECORDS)
+        .write.option("lineSep", _CRLF * 2).option("maxRecordsPerFile", most)
         .option("compression", "gzip").text(folder)
     )
 

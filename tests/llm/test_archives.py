@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from fitloom.llm.archives import parse_arc, read_files, read_warc, to_warc, write_warc
+from fitloom.llm.archives import parse_arc, read_files, read_warc, records_per_file, to_warc, write_warc
 from fitloom.session import shared_root
 
 V1 = "URL IP-address Archive-date Content-type Archive-length"
@@ -51,3 +51,16 @@ def test_round_trip(spark):
     stored = [gzip.decompress(r.content) for r in read_files(spark, folder).where("path like '%.gz'").collect()]
     assert any(stored) and all(b"warcinfo" in content[:60] for content in stored if content)
     assert parse_arc(files.where(F.lit(False))).count() == 0
+
+
+def test_files_are_bounded_by_size(spark):
+    # Made-up pages of 50,000 bytes, no two alike.
+    pages = [(f"http://a/{i}", "20010203040506", HTTP + bytes([i]) * 50_000) for i in range(40)]
+    records = to_warc(parse_arc(spark.createDataFrame([("a", bytearray(arc(1, pages)))], "path string, content binary"))).coalesce(1)
+    assert records_per_file(records, 210_000) == 4 and records_per_file(records, 10) == 1
+    assert records_per_file(records.limit(0), 10_000) == 20
+    folder = f"{shared_root(spark)}/test-warc-{uuid.uuid4().hex}"
+    write_warc(records, folder, file_bytes=210_000)
+    stored = [gzip.decompress(r.content) for r in read_files(spark, folder).where("path like '%.gz'").collect()]
+    assert len(stored) == 10 and all(len(x) < 210_000 and x.count(b"WARC-Type: warcinfo") == 1 for x in stored)
+    assert read_warc(spark, folder).select("url").distinct().count() == 40
