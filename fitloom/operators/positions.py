@@ -116,3 +116,22 @@ def running_extreme(
         prev = F.least(F.col("_rx_before"), F.col("_rx_prefix"))
         out = out.withColumn(before_col, prev["k"])
     return out.drop("_rx_k", "_rx_part", "_rx_upto", "_rx_before", "_rx_prefix")
+
+
+def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str], sums: dict[str, str]) -> DataFrame:
+    """Running totals along ``order`` within ``group``, without a per-group window.
+
+    ``sums`` maps each new column to the column it adds up, from the start of
+    the group up to and including the row.  ``order`` must have no ties within
+    a group.  As with ``running_extreme``, a group may span many partitions:
+    each adds the totals of the group's earlier partitions to its own.
+    """
+    keys = [*group, *order]
+    tagged = _fix(df.repartitionByRange(_parts(df), *keys).withColumn("_rs_part", F.spark_partition_id()))
+    totals = tagged.groupBy(*group, "_rs_part").agg(*[F.sum(c).alias(f"_rs_{name}") for name, c in sums.items()])
+    earlier = Window.partitionBy(*group).orderBy("_rs_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, "_rs_part", *[F.coalesce(F.sum(f"_rs_{n}").over(earlier), F.lit(0)).alias(f"_rs_{n}") for n in sums])
+    local = Window.partitionBy(*group, "_rs_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = tagged.withColumns({name: F.sum(c).over(local) for name, c in sums.items()})
+    out = within.join(offsets, [*group, "_rs_part"])
+    return out.withColumns({n: F.col(n) + F.col(f"_rs_{n}") for n in sums}).drop("_rs_part", *[f"_rs_{n}" for n in sums])

@@ -139,9 +139,12 @@ def merge_labels(current: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def label_upsert(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """(current labels of known images, orphan events of unknown images)."""
+def label_upsert(spark: SparkSession, base: str, until_micros: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(current labels of known images, orphan events of unknown images), from
+    the events up to and including ``until_micros`` since the epoch, if given."""
     events = distinct_label_events(spark, base)
+    if until_micros is not None:
+        events = events.where(F.unix_micros("labeled_at") <= until_micros)
     known = distinct_images(spark, base).select("image_id")
     kept = events.join(known, "image_id", "left_semi")
     orphans = events.join(known, "image_id", "left_anti")
@@ -155,9 +158,10 @@ def image_label_upsert(spark: SparkSession, base: str) -> DataFrame:
     return outs["current"]
 
 
-def labeled_vectors(spark: SparkSession, base: str) -> DataFrame:
-    """Valid images joined with their current digit: id, label, features (784 doubles)."""
-    current, _ = label_upsert(spark, base)
+def labeled_vectors(spark: SparkSession, base: str, until_micros: int | None = None) -> DataFrame:
+    """Valid images joined with their current digit, or that at ``until_micros``:
+    id, label, features (784 doubles)."""
+    current, _ = label_upsert(spark, base, until_micros)
     images = valid_images(spark, base)
     joined = images.join(current.select("image_id", "digit"), "image_id")
     return joined.select(
@@ -172,9 +176,9 @@ def digit_labeled_vectors(spark: SparkSession, base: str) -> DataFrame:
     return labeled_vectors(spark, base)
 
 
-def digit_samples(spark: SparkSession, base: str) -> DataFrame:
+def digit_samples(spark: SparkSession, base: str, until_micros: int | None = None) -> DataFrame:
     """Labelled digit rows with a dense ``features`` vector for ``pyspark.ml``."""
-    rows = labeled_vectors(spark, base)
+    rows = labeled_vectors(spark, base, until_micros)
     return rows.select("id", "label", dense_vector("features").alias("features"))
 
 

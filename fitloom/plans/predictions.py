@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, delay_micros, utc_day
+from fitloom.operators.positions import running_sums
 from fitloom.sources.tables import read_table
 
 CLASSIFIERS = ("failure_gbt_v7", "glyph_ovr_v1")
@@ -160,6 +161,35 @@ def prediction_late_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def monthly_drift(preds: DataFrame) -> DataFrame:
+    """How far each month's predictions lie from those of the model's first month.
+
+    ``drift`` is the largest difference between the two cumulative
+    distributions (the Kolmogorov-Smirnov distance).  Predictions that are not
+    finite do not count.  Equal predictions are counted first; the running
+    counts then spread over tasks, also those of a model with most of the log."""
+    finite = F.col("prediction").isNotNull() & ~F.isnan("prediction") & (F.abs("prediction") < float("inf"))
+    month = F.trunc(utc_day("scored_at"), "month")
+    counts = preds.where(finite).groupBy("model_id", month.alias("month"), "prediction").agg(F.count(F.lit(1)).alias("n"))
+    months = counts.groupBy("model_id", "month").agg(
+        F.sum("n").alias("n_predictions"), (F.sum(F.col("prediction") * F.col("n")) / F.sum("n")).alias("mean_prediction"))
+    starts = months.groupBy("model_id").agg(F.min(F.struct("month", "n_predictions")).alias("first"))
+    months = months.join(starts, "model_id").select("*", F.col("first.month").alias("first_month"), F.col("first.n_predictions").alias("n_first"))
+    own = counts.select("model_id", "month", "prediction", F.col("n").alias("now"), F.lit(0).cast("long").alias("then"))
+    first = counts.withColumnRenamed("month", "first_month").join(months, ["model_id", "first_month"]).select(
+        "model_id", "month", "prediction", F.lit(0).cast("long").alias("now"), F.col("n").alias("then"))
+    steps = own.unionByName(first).groupBy("model_id", "month", "prediction").agg(F.sum("now").alias("now"), F.sum("then").alias("then"))
+    upto = running_sums(steps, ["model_id", "month"], ["prediction"], {"now_upto": "now", "then_upto": "then"})
+    apart = F.abs(F.col("now_upto") / F.col("n_predictions") - F.col("then_upto") / F.col("n_first"))
+    return upto.join(months, ["model_id", "month"]).groupBy("model_id", "month").agg(
+        F.first("n_predictions").alias("n_predictions"), F.first("mean_prediction").alias("mean_prediction"), F.max(apart).alias("drift"))
+
+
+def model_prediction_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly drift of every deployed model's predictions; needs no true labels."""
+    return monthly_drift(distinct_predictions(spark, base, ["model_id", "prediction", "scored_at"]))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what the reports return; the tests compare the Spark jobs with them.
 MODEL_ACCURACY_SQL = """
@@ -232,3 +262,16 @@ SELECT model_id, CAST(logged_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS
        CAST(floor(max(delay) / 1000000) AS BIGINT) AS max_delay_seconds
 FROM d GROUP BY ALL
 """
+
+MODEL_PREDICTION_DRIFT_SQL = """
+WITH p AS (SELECT model_id, CAST(date_trunc('month', scored_at AT TIME ZONE 'UTC') AS DATE) AS month, prediction AS x
+           FROM (SELECT DISTINCT * FROM prediction_log) WHERE isfinite(prediction)),
+     m AS (SELECT model_id, month, count(*) AS n_predictions, avg(x) AS mean_prediction,
+                  min(month) OVER (PARTITION BY model_id) AS first_month FROM p GROUP BY model_id, month),
+     s AS (SELECT model_id, month, x, 1 AS own, 0 AS first FROM p
+           UNION ALL SELECT m.model_id, m.month, p.x, 0, 1 FROM m JOIN p ON p.model_id = m.model_id AND p.month = m.first_month),
+     c AS (SELECT model_id, month, sum(own) OVER upto / sum(own) OVER whole - sum(first) OVER upto / sum(first) OVER whole AS apart
+           FROM s WINDOW whole AS (PARTITION BY model_id, month), upto AS (PARTITION BY model_id, month ORDER BY x))
+SELECT m.model_id, m.month, n_predictions, mean_prediction, max(abs(apart)) AS drift
+FROM m JOIN c ON c.model_id = m.model_id AND c.month = m.month GROUP BY ALL
+"""

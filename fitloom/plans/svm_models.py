@@ -25,7 +25,7 @@ from fitloom.functions.hashing import key_hash32
 from fitloom.functions.vectors import dense_vector, vector_parts, vector_schema
 from fitloom.operators import gp
 from fitloom.operators import models as M
-from fitloom.operators.positions import with_position
+from fitloom.operators.positions import running_sums, with_position
 from fitloom.operators.splits import nested_split, kfold, train_test, weighted_split
 from fitloom.operators.tables import write_and_read, write_outputs
 from fitloom.operators.tuning import (
@@ -151,6 +151,28 @@ def svm_score_preview(spark: SparkSession, base: str, dataset: str = "equipment_
     return scored
 
 
+def alarm_thresholds(scored: DataFrame) -> DataFrame:
+    """Alarms, hits, precision and recall at every distinct value of ``p``.
+
+    An alarm is a row whose ``p`` is at least the threshold, a hit an alarm
+    with label 1.  Recall is null when no row has label 1."""
+    steps = scored.groupBy("p").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("failures"))
+    falling = steps.withColumn("from_top", -F.col("p"))
+    upto = running_sums(falling, [], ["from_top"], {"n_alarms": "n", "n_hits": "failures"})
+    failures = steps.agg(F.sum("failures")).first()[0]
+    recall = F.col("n_hits") / F.lit(failures) if failures else F.lit(None).cast("double")
+    return upto.select(F.col("p").alias("threshold"), "n_alarms", "n_hits", (F.col("n_hits") / F.col("n_alarms")).alias("precision"),
+                       recall.alias("recall"))
+
+
+def svm_alarm_thresholds(spark: SparkSession, base: str, dataset: str = "equipment_failure", seed: int = SEED) -> DataFrame:
+    """Failures caught and false alarms raised by the boosted trees at every alarm threshold."""
+    model, _, test = fit_gbt_classification(spark, base, dataset, seed)
+    place = [float(text) for text in model.stages[0].labels].index(1.0)
+    scored = model.transform(test).select("label", vector_to_array("probability")[place].alias("p"))
+    return alarm_thresholds(write_outputs(spark, "svm_alarm_thresholds", {"scored": scored})["scored"])
+
+
 def _regression(spark, base, dataset, seed, estimator) -> DataFrame:
     train, test = train_test(training_samples(spark, base, [dataset]), "sample_id", seed)
     n_train, row = M.held_out_regression(train, test, estimator)

@@ -56,6 +56,11 @@ def rows(df: pd.DataFrame, columns) -> list:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def _agree(x, y):
+    """Equal, or floats whose rounding fell to either side of a tie."""
+    return x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=0, abs_tol=1.1e-6))
+
+
 def assert_same(spark_df, base: str, sql: str, columns=None):
     got = spark_df.toPandas()
     want = duck(base, sql)
@@ -63,4 +68,4 @@ def assert_same(spark_df, base: str, sql: str, columns=None):
     g, w = rows(got, cols), rows(want, cols)
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
     for a, b in zip(g, w):
-        assert a == b, f"{a} != {b}"
+        assert all(map(_agree, a, b)), f"{a} != {b}"
