@@ -8,7 +8,7 @@ from fitloom.operators import blocks
 from fitloom.operators.models import forest_classifier
 from fitloom.operators.positions import with_position
 from fitloom.operators.tuning import accuracy_of, growing_forest_accuracy
-from fitloom.plans.images import block_means, validate
+from fitloom.plans.images import block_means, current_labels, merge_labels, validate
 from fitloom.plans.svm import svm_slot_stats, vector_index
 from fitloom.plans.trials import candidate_scores, rank_candidates
 from fitloom.sources.libsvm import parse_lines
@@ -84,3 +84,16 @@ def test_block_means(spark):
 
     assert means(2) == [(0, 2, [1.5, 128.0]), (1, 1, [1.0, 0.0])]
     assert means(1) == [(0, 1, [0.0, 255.0]), (1, 1, [3.0, 1.0]), (2, 1, [1.0, 0.0])]
+
+
+def test_labels_merge_batch_by_batch(spark):
+    # Made-up events: late, skipped, out of range and conflicting labels, in two deliveries.
+    events = spark.createDataFrame(
+        [(1, 5, 3, 10), (2, 5, 4, 20), (3, 6, None, 10), (4, 7, 11, 10), (5, 5, 8, 15), (6, 6, 2, 5), (7, 5, 3, 20), (8, 9, 1, 1)],
+        "label_id long, image_id long, digit int, labeled_at int")
+    table = spark.createDataFrame([], "image_id long, digit int, labeled_at int, label_id long, n_labels long, digits array<int>")
+    for batch in ("label_id % 2 = 0", "label_id % 2 = 1"):
+        table = merge_labels(table, events.where(batch))
+    merged = {(r.image_id, r.digit, r.labeled_at, r.n_labels, len(r.digits)) for r in table.where("digit is not null").collect()}
+    at_once = current_labels(events).collect()
+    assert merged == {(r.image_id, r.digit, r.labeled_at, r.n_labels, r.n_digits) for r in at_once} and len(merged) == 3
