@@ -28,23 +28,27 @@ def distinct_docs(spark: SparkSession, base: str, columns=("doc_id", "corpus", "
     return read_table(spark, base, "token_docs", cols).dropDuplicates(["doc_id"])
 
 
-def dedupe(docs: DataFrame) -> DataFrame:
-    """doc_id, topic, n_terms, first_doc_id, is_repost.
+def with_first_posting(docs: DataFrame) -> DataFrame:
+    """Add ``first_doc_id``, the first posting of a document's exact copies.
 
     Documents with element-by-element equal term lists form a group whose
     first posting (earliest posted_at, then smallest doc_id) is found by a
-    partial aggregate on the list's hash and value.
+    partial aggregate on the list's hash and value.  A null list equals nothing.
     """
     with_h = docs.withColumn("_h", F.when(F.col("terms").isNotNull(), F.xxhash64("terms")))
     firsts = with_h.where(F.col("terms").isNotNull()).groupBy("_h", "terms").agg(
         F.min(F.struct("posted_at", "doc_id")).alias("_first"))
     joined = with_h.join(firsts, ["_h", "terms"], "left")
-    first = F.coalesce(F.col("_first.doc_id"), F.col("doc_id"))
-    return joined.select(
+    return joined.select(*docs.columns, F.coalesce(F.col("_first.doc_id"), F.col("doc_id")).alias("first_doc_id"))
+
+
+def dedupe(docs: DataFrame) -> DataFrame:
+    """doc_id, topic, n_terms, first_doc_id, is_repost."""
+    return with_first_posting(docs).select(
         "doc_id", "topic",
         F.when(F.col("terms").isNotNull(), F.size(non_null_terms())).cast("int").alias("n_terms"),
-        first.alias("first_doc_id"),
-        (F.col("doc_id") != first).alias("is_repost"),
+        "first_doc_id",
+        (F.col("doc_id") != F.col("first_doc_id")).alias("is_repost"),
     )
 
 

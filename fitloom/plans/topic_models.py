@@ -19,25 +19,25 @@ from fitloom.operators import models as M
 from fitloom.operators.features import hash_terms
 from fitloom.operators.splits import train_test
 from fitloom.operators.tables import write_and_read
-from fitloom.plans.tokens import dedupe, distinct_docs
+from fitloom.plans.tokens import distinct_docs, with_first_posting
 from fitloom.session import run_folder
 
 SEED = 42
 BUCKETS = 1024
 
 
-def topic_samples(spark: SparkSession, base: str) -> DataFrame:
-    docs = distinct_docs(spark, base, ["doc_id", "terms", "topic", "posted_at"])
-    firsts = dedupe(docs).select("doc_id", "first_doc_id")
-    kept = docs.where(F.col("topic").isNotNull() & F.col("terms").isNotNull())
-    return kept.join(firsts, "doc_id").select("doc_id", "first_doc_id", "topic", "terms", "posted_at")
+def topic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct documents with a topic and their first posting, stored once for
+    the topic index, the training part and the test part."""
+    docs = with_first_posting(distinct_docs(spark, base, ["doc_id", "terms", "topic", "posted_at"]))
+    return write_and_read(docs.where(F.col("topic").isNotNull()), f"{run_folder(spark, 'topic_documents')}/documents")
 
 
 def fit_topic_model(spark: SparkSession, base: str, classifier, seed: int = SEED, buckets: int = BUCKETS):
     """(pipeline model, train, test) for a topic classifier."""
-    samples = topic_samples(spark, base)
-    known = distinct_docs(spark, base, ["doc_id", "topic"]).where(F.col("topic").isNotNull())
-    topics = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="frequencyDesc").fit(known)
+    docs = topic_documents(spark, base)
+    samples = docs.where(F.col("terms").isNotNull())
+    topics = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="frequencyDesc").fit(docs)
     clean = SQLTransformer(statement="SELECT *, filter(terms, t -> t IS NOT NULL) AS clean_terms FROM __THIS__")
     hashing = HashingTF(numFeatures=buckets, inputCol="clean_terms", outputCol="features")
     train, test = train_test(samples, "first_doc_id", seed)
@@ -79,9 +79,8 @@ def topic_quarterly_backtest(spark: SparkSession, base: str, buckets: int = BUCK
     documents posted before it and predicts those posted in it.  Reposts take no
     part.  A topic that the training documents lack is never predicted, so its
     documents count as wrong."""
-    docs = topic_samples(spark, base).where("doc_id = first_doc_id and posted_at is not null")
+    docs = topic_documents(spark, base).where("terms is not null and doc_id = first_doc_id and posted_at is not null")
     docs = docs.select("topic", "terms", F.trunc(utc_day("posted_at"), "quarter").alias("quarter_start"))
-    docs = write_and_read(docs, f"{run_folder(spark, 'topic_quarterly_backtest')}/samples")
     topics = StringIndexer(inputCol="topic", outputCol="label").fit(docs)
     samples = topics.transform(hash_terms(docs, "terms", buckets, "features")).select("quarter_start", "label", "features")
     rows, n_train = [], 0
