@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.features import frequency_index, label_text
-from fitloom.operators.positions import with_position
 from fitloom.operators.splits import kfold, nested_split, weighted_split
 from fitloom.operators.tables import write_outputs
 from fitloom.sources.libsvm import (
@@ -23,6 +22,8 @@ from fitloom.sources.libsvm import (
 from fitloom.sources.tables import read_table
 
 MAX_CATEGORIES = 4
+# Quantiles read from a sketch (a power of two, so that small counts stay exact) and its inverse rank error.
+SKETCH_STEPS, SKETCH_ACCURACY = 512, 1000
 
 
 def svm_parse(spark: SparkSession, base: str) -> DataFrame:
@@ -187,40 +188,36 @@ def svm_slot_stats(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def svm_bin_thresholds_approx(spark: SparkSession, base: str, bins: int = 32) -> DataFrame:
-    """Quantile thresholds cutting every continuous slot into ``bins`` bins.
+def bin_thresholds(samples: DataFrame, bins: int = 32) -> DataFrame:
+    """dataset, slot, j, threshold: quantile thresholds of every continuous slot.
 
-    Thresholds are exact order statistics: the value at 0-based position
-    ceil(j / bins x n) - 1 among all n samples, absent slots counting as 0.
-    Stored values are ranked with a range-partitioned global position; the
-    implicit zeros are accounted for arithmetically, never materialised.
+    Stored values go into two quantile sketches per slot, one for those below
+    and one for those above zero, so no value is sorted or moved.  Zeros, most
+    of them absent slots, are only counted.  A threshold's rank is off by less
+    than 0.3% of the samples.
     """
-    samples = valid_samples(spark, base)
     index = vector_index(samples).where("not categorical").select("dataset", "slot")
     n = sample_counts(samples).select("dataset", "n")
-    entries = slot_entries(samples).join(index, ["dataset", "slot"], "left_semi").withColumn(
-        "value", F.col("value") + F.lit(0.0))
-    ranked = with_position(entries, ["value", "sample_id"], pos_col="epos", within=["dataset", "slot"])
+    entries = slot_entries(samples).join(index, ["dataset", "slot"], "left_semi")
+    value, shares = F.col("value"), [k / SKETCH_STEPS for k in range(1, SKETCH_STEPS + 1)]
+    sketch = lambda side: F.percentile_approx(F.when(side, value), shares, SKETCH_ACCURACY)
+    # A slot that is never stored holds only zeros, so it is categorical.
     per_slot = entries.groupBy("dataset", "slot").agg(
-        F.sum((F.col("value") < 0).cast("long")).alias("neg"),
-        F.sum((F.col("value") == 0).cast("long")).alias("ezero"),
-        F.count(F.lit(1)).alias("present"),
-    )
-    # Slots that are never stored hold only zeros; they are categorical, so
-    # every continuous slot appears in ``per_slot``.
-    targets = per_slot.join(n, "dataset").select(
-        "dataset", "slot", "neg", "ezero", "present", "n",
-        F.explode(F.sequence(F.lit(1), F.lit(bins - 1))).alias("j"))
-    p = F.ceil(F.col("j") * F.col("n") / F.lit(bins)).cast("bigint") - 1
-    targets = targets.withColumn("p", F.greatest(p, F.lit(0)))
-    implicit = F.col("n") - F.col("present")
-    targets = targets.withColumn(
-        "epos", F.when(F.col("p") < F.col("neg"), F.col("p"))
-        .when(F.col("p") < F.col("neg") + F.col("ezero") + implicit, F.lit(None))
-        .otherwise(F.col("p") - implicit))
-    hit = targets.join(ranked.select("dataset", "slot", "epos", "value"), ["dataset", "slot", "epos"], "left")
-    return hit.select("dataset", F.col("slot").cast("int").alias("slot"), F.col("j").cast("int").alias("j"),
-                      F.coalesce(F.col("value"), F.lit(0.0)).alias("threshold"))
+        F.count_if(value < 0).alias("below"), F.count_if(value > 0).alias("above"),
+        sketch(value < 0).alias("low"), sketch(value > 0).alias("high"))
+    targets = per_slot.join(n, "dataset").select("*", F.explode(F.sequence(F.lit(1), F.lit(bins - 1))).alias("j"))
+    rank = F.ceil(F.col("j") * F.col("n") / bins)
+    zeros_end = F.col("n") - F.col("above")
+    at = lambda values, r, count: F.element_at(values, F.greatest(F.lit(1), F.floor(r * SKETCH_STEPS / F.col(count))).cast("int"))
+    threshold = (F.when(rank <= F.col("below"), at("low", rank, "below"))
+                 .when(rank > zeros_end, at("high", rank - zeros_end, "above")).otherwise(0.0))
+    return targets.select("dataset", F.col("slot").cast("int").alias("slot"), F.col("j").cast("int").alias("j"),
+                          threshold.alias("threshold"))
+
+
+def svm_bin_thresholds_approx(spark: SparkSession, base: str, bins: int = 32) -> DataFrame:
+    """Quantile thresholds cutting every continuous slot into ``bins`` bins."""
+    return bin_thresholds(valid_samples(spark, base), bins)
 
 
 def vector_key(samples: DataFrame) -> DataFrame:
