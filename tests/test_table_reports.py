@@ -2,7 +2,7 @@
 
 import random
 
-from fitloom.plans import svm, tokens, trials
+from fitloom.plans import images, svm, tokens, trials
 
 
 def store(spark, folder, **tables):
@@ -83,3 +83,17 @@ def test_search_reports(spark, tmp_path):
     assert left == {("g", c, None): (grid[c], *states.get(c, (0, "never_run"))) for c in range(2, 8)}
     effects = {(r.param, r.value): (r.n, r.mean_score) for r in trials.random_search_param_effects(spark, base, "r").collect()}
     assert effects == {("a", "7"): (2, 2.5), ("b", "true"): (1, 1.0), ("b", "null"): (1, 4.0)}
+
+
+def test_image_reports(spark, tmp_path):
+    pixels = {1: [0, 9], 2: [0, 9], 3: [0, 9], 4: [5, 5], 5: [5, 5], 6: None, 7: [1], 8: [0, 300], 9: [7, 7]}
+    rows = [(i, "a" if i < 6 else "b", 1, 2, px, 0) for i, px in pixels.items()]
+    labels = [(1, 1, 4, "ann", 1), (2, 2, 4, "ann", 1), (3, 3, 6, "bo", 1), (4, 3, 7, "ann", 2), (5, 5, 2, "bo", 1), (6, 8, 3, "bo", 1), (7, 77, 3, "bo", 1)]
+    base = store(
+        spark, tmp_path, image_pixels=(rows + rows[:1], "image_id long, source string, width int, height int, pixels array<smallint>, captured_at int"),
+        image_labels=(labels + labels[:1], "label_id long, image_id long, digit int, labeler string, labeled_at int"))
+    groups = sorted(map(tuple, images.image_duplicate_uploads(spark, base).collect()))
+    assert groups == [(1, 3, [1, 2, 3], [4, 7], True), (4, 2, [4, 5], [2], False)]
+    got = {r.source: tuple(r)[1:] for r in images.image_source_profile(spark, base).collect()}
+    # images, valid, missing, bad_length, bad_range, labelled, conflicts, duplicates
+    assert got == {"a": (5, 5, 0, 0, 0, 4, 1, 3), "b": (4, 1, 1, 1, 1, 0, 0, 0)}
