@@ -19,19 +19,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     earlier rounds.
     """
     shared_root(links.sparkSession)
-    # u > v throughout
+    # u > v throughout; links may repeat, but never grow in number
     down = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
-    state = None
     while True:
         both = down.union(down.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.max("v").alias("last")).checkpoint()
+        if least.where("m < u and last > m").isEmpty():  # every id hangs on the smallest of its component alone
+            return least.select(F.col("u").alias("id"), F.col("m").alias("component"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         hung = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        down = hung.union(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
-        now = down.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-    roots = down.select(F.col("v").alias("id")).distinct()
-    return down.select(F.col("u").alias("id"), F.col("v").alias("component")).union(roots.select("id", F.col("id").alias("component")))
+        down = hung.union(least.select("u", F.col("m").alias("v"))).checkpoint()

@@ -349,14 +349,19 @@ def join_groups(groups: DataFrame) -> DataFrame:
 
 
 def similar_sets(sets: DataFrame) -> DataFrame:
-    """Links that connect all similar sets of ``sets_with_partners``."""
-    first = sets.select(F.col("set").alias("a"), F.explode(F.slice("shingles", F.lit(1), F.col("near"))).alias("b"))
-    groups = connected_components(first).withColumnRenamed("component", "group")
+    """``id`` and ``component`` of the sets of ``sets_with_partners`` that links connect.
+
+    A component is named after one of its sets, which itself may be left out."""
+    first = sets.select(F.col("set").alias("a"), F.explode(F.slice("shingles", F.lit(1), F.col("near"))).alias("shingle"))
+    # All sets with the same first shingle hang on one of them; a set that meets no other is in no group.
+    groups = connected_components(first.join(first.groupBy("shingle").agg(F.min("a").alias("b")), "shingle").select("a", "b"))
+    groups = groups.withColumnRenamed("component", "group")
     placed = sets.join(groups, sets["set"] == groups["id"]).select("group", *sets.columns, F.col("set").alias("label"))
-    large = groups.join(sets.select("set"), groups["id"] == sets["set"], "left_semi").groupBy("group").count().where(F.col("count") > SPLIT)
+    large = groups.groupBy("group").count().where(F.col("count") > SPLIT)
     large = large.select("group", F.ceil(F.col("count") / SPLIT).cast("int").alias("parts")).checkpoint()
     if large.isEmpty():
-        return join_groups(placed.withColumn("place", F.col("group")))
+        # Each group is joined in one place, where all links of a component lead to the same set.
+        return join_groups(placed.withColumn("place", F.col("group"))).select(F.col("a").alias("id"), F.col("b").alias("component")).checkpoint()
     # A large group is joined part by part, each with the central sets of the whole ...
     part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
     every = F.sequence(F.lit(0), F.col("parts") - 1)
@@ -378,7 +383,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     blocks = named.join(chunks, "group").select("*", part.alias("part"), F.explode(all_chunks).alias("chunk"))
     others = rest.join(chunks, "group").select("*", F.explode(every).alias("part"), chunk.alias("chunk")).select(*blocks.columns)
     both = blocks.union(others).withColumn("place", F.xxhash64("group", "part", "chunk")).dropDuplicates(["place", "set"])
-    return links.union(join_groups(both))
+    return connected_components(links.union(join_groups(both)))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -395,7 +400,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     known = shingle_sets(docs).checkpoint()
-    joined = connected_components(similar_sets(sets_with_partners(docs).checkpoint()))
+    joined = similar_sets(sets_with_partners(docs).checkpoint())
     first = known.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"))
     grouped = first.join(joined, first["set"] == joined["id"], "left").select("set", "first", F.coalesce("component", "set").alias("component"))
     least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))

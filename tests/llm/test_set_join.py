@@ -75,3 +75,14 @@ def test_groups_of_copies(spark, monkeypatch, split):
     frame = spark.createDataFrame([(*d, 1, "x") for d in docs], "doc_id long, text string, component_id int, set string").repartition(5)
     assert sorted(tuple(r) for r in similar_documents(frame).collect()) == plain(docs)
     assert similar_documents(frame.limit(0)).count() == 0
+
+
+def test_joined_groups_need_no_second_search(spark, monkeypatch):
+    searched = []
+    search = set_join.connected_components
+    monkeypatch.setattr(set_join, "connected_components", lambda links: searched.append(1) or search(links))
+    # Made-up texts: two pairs of near copies, and one without a partner.
+    texts = [" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 60), ("a", 61), ("b", 50), ("b", 51), ("c", 40))]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.component_id for r in similar_documents(frame).collect()) == [0, 0, 2, 2, 4]
+    assert len(searched) == 1
