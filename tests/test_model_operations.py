@@ -1,12 +1,18 @@
 """Jobs around deployed models: alarm thresholds, reorder scores, labelling queue, classifier choice and refresh."""
 
 import datetime as dt
+import gc
 import random
+import weakref
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from fitloom.operators import models as M
 from fitloom.operators.positions import running_sums
+from fitloom.operators.tuning import fold_tasks, score_forests
 from fitloom.plans import digit_models, images, orders, predictions, svm_models
 
 
@@ -82,3 +88,23 @@ def test_model_refresh(spark, sf001):
     assert 0 < r.n_train_old <= r.n_train_new and r.replaced == (r.accuracy_new > r.accuracy_old)
     first = digit_models.digit_model_refresh(spark, sf001, until_micros=0).first()
     assert (first.n_train_old, first.accuracy_old, first.replaced) == (0, None, True)
+
+
+def test_search_releases_scored_forests(spark, monkeypatch):
+    fitted, fit = [], RandomForestClassifier._fit_java
+
+    def fit_and_watch(self, data):
+        model = fit(self, data)
+        fitted.append(weakref.ref(model))
+        return model
+
+    monkeypatch.setattr(RandomForestClassifier, "_fit_java", fit_and_watch)
+    rows = [(i % 2, float(i % 3 == 0), Vectors.dense(i % 3, i % 5)) for i in range(60)]
+    samples = spark.createDataFrame(rows, ["fold", "label", "features"])
+    points = [{"n_estimators": n, "max_depth": d} for d in (1, 2) for n in (1, 3)]
+    gc.disable()  # automatic collection would hide what the search itself keeps
+    try:
+        score_forests(lambda p: M.forest_classifier(num_trees=p["n_estimators"], max_depth=p["max_depth"]), points, fold_tasks(samples, 2), 1)
+        assert len(fitted) == 4 and all(model() is None for model in fitted)
+    finally:
+        gc.enable()
