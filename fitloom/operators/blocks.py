@@ -44,11 +44,14 @@ def pack_evenly(df: DataFrame, order: str, fields: Sequence[str], num_blocks: in
     Blocks grow with the group here, so ``num_blocks`` must grow with the data;
     ``pack`` bounds the block size instead.  Returns the group, block_id, n_rows
     and rows, as ``pack`` does.  A group of fewer rows than blocks gets one block
-    for each row.
+    for each row.  Groups should be few: their sizes are broadcast, so that rows
+    move only once they are packed and no task gets more than a block.
     """
     if num_blocks < 1:
         raise ValueError("num_blocks must be positive")
-    placed = with_position(df, [order], within=[within], total_col="_group_rows")
+    placed = with_position(df, [within, order])
+    groups = placed.groupBy(F.col(within).alias("_group")).agg(F.min("pos").alias("_start"), F.count(F.lit(1)).alias("_group_rows"))
+    placed = placed.join(F.broadcast(groups), F.col(within).eqNullSafe(F.col("_group"))).withColumn("pos", F.col("pos") - F.col("_start"))
     block = F.expr(f"(pos * {num_blocks}L) div _group_rows")
     return placed.groupBy(within, block.alias("block_id")).agg(
         F.count(F.lit(1)).cast("int").alias("n_rows"),

@@ -52,6 +52,17 @@ def test_even_blocks_by_hand(spark):
     assert blocks == {("a", 0): [0, 1, 2], ("a", 1): [3, 4], ("a", 2): [5, 6], ("b", 0): [8], ("b", 1): [9], (None, 0): [1]}
 
 
+def test_even_blocks_do_not_gather_a_group(spark):
+    df = spark.range(20).selectExpr("if(id < 15, 'a', 'b') as part", "id")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = pack_evenly(df, "id", ["id"], 3, "part")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_training_blocks_hold_every_sample(spark, sf001):
     rows = digit_models.digit_training_blocks(spark, sf001).select("part", "block_id", "n_rows").collect()
     sizes = {p: [r["n_rows"] for r in rows if r["part"] == p] for p in ("train", "test")}
