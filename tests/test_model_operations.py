@@ -7,9 +7,10 @@ import weakref
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import SparseVector, Vectors
 from pyspark.sql import functions as F
 
+from fitloom.functions.vectors import dense_vector
 from fitloom.operators import models as M
 from fitloom.operators.positions import running_sums
 from fitloom.operators.tuning import fold_tasks, score_forests
@@ -82,6 +83,17 @@ def test_classifier_comparison(spark, sf001):
     assert all(r.n_samples == n and r.worst_recall <= r.accuracy and r.accuracy > 0.4 for r in rows.values())
 
 
+def test_stored_digits_leave_out_blank_pixels(spark, sf001):
+    full = {r.id: r for r in images.labeled_vectors(spark, sf001).withColumn("hash", F.xxhash64(dense_vector("features"))).collect()}
+    rows = digit_models.stored_digit_samples(spark, sf001).collect()
+    assert len(rows) == len(full) and all(isinstance(r.features, SparseVector) and all(r.features.values) for r in rows)
+    assert all((list(r.features.toArray()), r.label, r.content) == (full[r.id].features, full[r.id].label, full[r.id].hash) for r in rows)
+
+
+def test_large_tables_are_fitted_one_model_at_a_time():
+    assert [digit_models.fits_side_by_side(n) for n in (0, 600, 600_000, 1_000_000, 3_600_000)] == [4, 4, 4, 2, 1]
+
+
 def test_model_refresh(spark, sf001):
     r = digit_models.digit_model_refresh(spark, sf001).first()
     assert r.n_test + r.n_train_new == images.digit_labeled_vectors(spark, sf001).count()
