@@ -183,7 +183,8 @@ def digit_samples(spark: SparkSession, base: str, until_micros: int | None = Non
     of dense vectors.  Written and read back under ``vector_schema``, the
     features are a vector."""
     rows = labeled_vectors(spark, base, until_micros)
-    content = F.xxhash64(dense_vector("features"))
+    # Type 1 and the values are what a dense vector is stored as, so this is its hash.
+    content = F.xxhash64(F.lit(1).cast("tinyint"), "features")
     return rows.select("id", "label", nonzero_storage("features").alias("features"), content.alias("content"))
 
 
