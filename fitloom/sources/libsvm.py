svm_dataset_profile: read each LIBSVM index and value once

Symptom: Profiling 0.05 GB of delivered lines took 1,274 JVM CPU seconds per input GB, nearly all of them in the stage that parses text.
Evidence: The plan parsed every value up to four times and every index twice, because each check repeated the cast and the text search before it. That stage used 60 CPU seconds for 709,000 lines.
Fix: A token's index and value are now cast once each, into one array of indices and one of values, and the rules check those arrays. Blank lines and comments are found with one look at the trimmed text instead of two. The order of the rules and all results are unchanged.
Effect: at 1 GB of input CPU 1199 -> 684 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 63 -> 30 s, peak JVM execution memory of a task 222 -> 222 MB; at 6 GB of input CPU 5907 -> 2836 s, shuffle 6.61 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.35 GB, longest task 65 -> 24 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1228 -> 770 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 74 -> 38 s, peak JVM execution memory of a task 222 -> 222 MB.

@@ -34,8 +34,10 @@ from fitloom.sources.tables import read_table
 
 # A finite decimal number: optional sign, digits with optional fraction (or a
 # bare fraction), optional exponent.  'nan', 'inf' and empty text do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-INDEX_PATTERN = r"^[0-9]+\z"
+NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NUMBER_PATTERN = "^" + NUMBER
+# How a token with a whole number as its index begins, and one that has a number as its value.
+INDEX_PATTERN, VALUE_PATTERN = "^[0-9]+:", "^[^:]*:" + NUMBER
 # The greatest index that a vector can hold, and what stands for indices of more than 64 bits.
 MAX_INDEX, HUGE_INDEX = 2147483647, 2**63 - 1
 
@@ -65,19 +67,19 @@ def trimmed_line(line_col: str = "line"):
 
 
 def is_skipped(trimmed):
-    return (trimmed == F.lit("")) | trimmed.startswith("#")
+    """Whether a trimmed line is blank or a comment, in one look at its start."""
+    return trimmed.rlike(r"^(#|\z)")
 
 
-def _token(t):
-    """One ``index:value`` token as (i, v, idx_ok, val_ok)."""
-    colon = F.instr(t, ":")
-    itxt = F.when(colon > 0, F.substring_index(t, ":", 1))
-    vtxt = F.when(colon > 0, F.substring(t, colon + 1, F.length(t)))
-    i = F.when(itxt.rlike(INDEX_PATTERN), F.coalesce(itxt.try_cast("bigint"), F.lit(HUGE_INDEX)))
-    v = vtxt.try_cast("double")
-    idx_ok = F.coalesce(i >= 1, F.lit(False))
-    val_ok = F.coalesce(vtxt.rlike(NUMBER_PATTERN) & _finite(v), F.lit(False))
-    return F.struct(i.alias("i"), v.alias("v"), idx_ok.alias("idx_ok"), val_ok.alias("val_ok"))
+def _index(token):
+    """The index of an ``index:value`` token, null where it is not a whole number."""
+    digits = F.substring_index(token, ":", 1)
+    return F.when(token.rlike(INDEX_PATTERN), F.coalesce(digits.try_cast("bigint"), F.lit(HUGE_INDEX)))
+
+
+def _value(token):
+    """The value of an ``index:value`` token, null where it is not a decimal number."""
+    return F.when(token.rlike(VALUE_PATTERN), F.substring_index(token, ":", -1).try_cast("double"))
 
 
 def materialize(df: DataFrame, **columns) -> DataFrame:
@@ -99,52 +101,43 @@ def parse_tokens(keyed: DataFrame, declared_col: str = "num_features") -> DataFr
     null).  Adds ``valid``, ``error``, ``label``, ``indices``, ``values`` and
     ``max_index`` (the largest 1-based index of a valid line).
 
-    Tokens are split once, typed by one ``transform`` and checked by one
-    ``aggregate`` pass; each step is materialised before the next uses it.
+    Tokens are split once, and every index and value is read once; each step
+    is materialised before the next uses it.
     """
     declared = F.col(declared_col)
-    start = F.struct(
-        F.lit(True).alias("idx_ok"), F.lit(True).alias("asc"), F.lit(True).alias("val_ok"),
-        F.lit(0).cast("bigint").alias("last"),
-    )
-
-    def merge(acc, x):
-        return F.struct(
-            (acc["idx_ok"] & x["idx_ok"]).alias("idx_ok"),
-            (acc["asc"] & F.coalesce(x["i"] > acc["last"], F.lit(False))).alias("asc"),
-            (acc["val_ok"] & x["val_ok"]).alias("val_ok"),
-            F.coalesce(x["i"], acc["last"]).alias("last"),
-        )
-
     step = materialize(keyed, _toks=F.split(trimmed_line(), r"[ \t]+"))
     toks = F.col("_toks")
+    features = F.slice(toks, 2, F.size(toks) - 1)
     step = materialize(
         step,
         _label_txt=F.element_at(toks, 1),
-        _p=F.transform(F.slice(toks, 2, F.size(toks) - 1), _token),
+        _indices=F.transform(features, _index),
+        _values=F.transform(features, _value),
     )
     step = materialize(
         step,
         _label=F.col("_label_txt").try_cast("double"),
-        _chk=F.aggregate(F.col("_p"), start, merge),
+        # Null once an index is missing, 0 or not above the one before it.
+        _last=F.aggregate("_indices", F.lit(0).cast("bigint"), lambda last, i: F.when(i > last, i)),
     )
     label_ok = F.coalesce(F.col("_label_txt").rlike(NUMBER_PATTERN) & _finite(F.col("_label")), F.lit(False))
-    chk = F.col("_chk")
+    indices_ok = F.coalesce(F.forall("_indices", lambda i: i >= 1), F.lit(False))
+    values_ok = F.coalesce(F.forall("_values", lambda v: F.abs(v) < float("inf")), F.lit(False))
+    last = F.col("_last")
     # The first failed rule, in the order label, index, order, value, width.
     error = (F.when(~label_ok, F.lit("label"))
-             .when(~chk["idx_ok"], F.lit("index"))
-             .when(~chk["asc"], F.lit("order"))
-             .when(~chk["val_ok"], F.lit("value"))
-             .when(chk["last"] > F.coalesce(declared, F.lit(MAX_INDEX)), F.lit("width")))
+             .when(last.isNull(), F.when(indices_ok, F.lit("order")).otherwise(F.lit("index")))
+             .when(~values_ok, F.lit("value"))
+             .when(last > F.coalesce(declared, F.lit(MAX_INDEX)), F.lit("width")))
     step = materialize(step, error=error)
     ok = F.col("error").isNull()
     return step.select(
         *[c for c in keyed.columns if c != "line"],
         ok.alias("valid"), "error",
         F.when(ok, F.col("_label")).alias("label"),
-        F.when(ok, F.transform("_p", lambda x: (x["i"] - 1).cast("int"))).alias("indices"),
-        F.when(ok, F.transform("_p", lambda x: x["v"])).alias("values"),
-        F.when(ok, F.coalesce(F.col("_chk.last"), F.lit(0))).cast("int").alias("max_index"),
+        F.when(ok, F.transform("_indices", lambda i: (i - 1).cast("int"))).alias("indices"),
+        F.when(ok, F.col("_values")).alias("values"),
+        F.when(ok, last).cast("int").alias("max_index"),
     )
 
 

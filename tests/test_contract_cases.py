@@ -28,6 +28,25 @@ def test_huge_indices_and_line_breaks(spark):
     assert parsed(spark, lines[:1] + lines[4:5], None) == {0: "width", 1: None}
 
 
+def test_odd_tokens(spark):
+    # Lines made up for the test: the first broken rule counts, whatever else is wrong.
+    lines = {
+        "1 3:x 2:1": "order", "1 2:1 2:1": "order", "1 2:x 0:1": "index", "1 :5": "index", "1 +1:5": "index", "1 1.5:5": "index",
+        "1 1:2:3": "value", "1 1:": "value", "1 1:1e999": "value", "1 1:Infinity": "value", "1 1:1d": "value", "1 1:0x1p3": "value",
+        "1 99999999999999999999:1 99999999999999999999:1": "order", "1e999 1:1": "label", "1d 1:1": "label", "1 1:2 \n": "value",
+        "1 01:.5 2:5.": None, "-0 4:-.5E+1": None, None: None, "\t#1 1:1": None,
+    }
+    found = parsed(spark, list(lines), 5)
+    assert found == {i: error for i, (line, error) in enumerate(lines.items()) if line and "#" not in line}
+
+
+def test_each_token_is_read_once(spark):
+    df = spark.createDataFrame([(1, "d", "f", 1, "1 1:2")], "line_id long, dataset string, file_name string, line_no int, line string")
+    catalog = spark.createDataFrame([("d", 5)], "dataset string, num_features int")
+    plan = parse_lines(df, catalog, width_from_data=False)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast(") == 3  # the label, an index and a value
+
+
 def test_null_groups_keep_their_rows(spark):
     df = spark.createDataFrame([(None, 1), (None, 2), ("a", 3)], "g string, k int")
     assert sorted((r.k, r.pos) for r in with_position(df, ["k"], within=["g"]).collect()) == [(1, 0), (2, 1), (3, 0)]
