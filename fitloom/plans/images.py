image_validation: check images once and find copies by a hash of their pixels

Symptom: Validating 60,300 images (0.02 GB) wrote 236 MB and read 265 MB of shuffle data.
Evidence: The report, the clean table and the quarantine each ran the whole validation again, and each run moved all pixel arrays three times: to remove repeated ids, to group identical uploads, and to join the groups back.
Fix: The checked images are stored once and all three tables are written from there. Identical uploads are grouped by the SHA-256 of their pixels. Only hashes that recur are stored and joined; Spark broadcasts them while they are below its threshold, otherwise it sorts and joins, which moves the pixels once more.
Effect: at 1 GB of input CPU 531 -> 419 s, shuffle 2.36 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.64 GB, longest task 6 -> 20 s, peak JVM execution memory of a task 308 -> 103 MB; at 6 GB of input CPU 1931 -> 1420 s, shuffle 13.59 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.69 GB, longest task 18 -> 35 s, peak JVM execution memory of a task 478 -> 310 MB; with hot keys, at 1 GB of input CPU 492 -> 387 s, shuffle 2.36 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.64 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 308 -> 103 MB.

@@ -19,7 +19,8 @@ from fitloom.functions.vectors import dense_vector, nonzero_storage
 from fitloom.operators import blocks as blk
 from fitloom.operators.positions import with_position
 from fitloom.operators.splits import exact_split, stratified_folds
-from fitloom.operators.tables import write_outputs
+from fitloom.operators.tables import write_and_read, write_outputs
+from fitloom.session import run_folder
 from fitloom.sources.tables import read_table
 
 BLOCK_SIZE = 1000
@@ -34,9 +35,11 @@ def distinct_images(spark: SparkSession, base: str) -> DataFrame:
 def validate(images: DataFrame) -> DataFrame:
     """Add valid, reason, n_values, ink and dup_of to distinct images.
 
-    Identical uploads are found by grouping on the pixel array; the group
-    minimum is a partial aggregate, so a very common image costs no more
-    than a rare one.
+    The checked images are stored once, so no reader of the result removes
+    copies or checks pixels again.  Identical uploads are found by the SHA-256 of their pixels,
+    which no two different arrays are known to share, so only hashes are
+    grouped.  Those that recur are stored too: Spark then knows their size and
+    broadcasts them only while they are few.
     """
     px = F.col("pixels")
     in_range = F.coalesce(F.forall(px, lambda v: (v >= 0) & (v <= 255)), F.lit(False))  # a null value is no grey level
@@ -46,13 +49,14 @@ def validate(images: DataFrame) -> DataFrame:
     checked = images.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
     checked = checked.withColumn("n_values", F.when(px.isNotNull(), F.size(px)).cast("int")).withColumn(
         "ink", F.when(F.col("valid"), F.size(F.filter(px, lambda v: v != 0))).cast("int"))
-    valid = checked.where("valid").select("image_id", "pixels", F.xxhash64("pixels").alias("_h"))
-    firsts = valid.groupBy("_h", "pixels").agg(F.min("image_id").alias("_first"))
-    checked = checked.withColumn("_h", F.when(F.col("valid"), F.xxhash64("pixels")))
-    out = checked.join(firsts, ["_h", "pixels"], "left")
-    return out.withColumn(
-        "dup_of", F.when(F.col("_first") < F.col("image_id"), F.col("_first"))
-    ).drop("_h", "_first")
+    folder = run_folder(images.sparkSession, "validated_images")
+    content = F.unhex(F.sha2(px.cast("string"), 256))
+    checked = write_and_read(checked.withColumn("_content", content), f"{folder}/checked")
+    firsts = checked.where("valid").groupBy("_content").agg(F.min("image_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    recurring = write_and_read(firsts.where("_n > 1").drop("_n"), f"{folder}/recurring")
+    return checked.join(recurring, "_content", "left").withColumn(
+        "dup_of", F.when(F.col("valid") & (F.col("_first") < F.col("image_id")), F.col("_first"))
+    ).drop("_content", "_first")
 
 
 def validated_images(spark: SparkSession, base: str) -> DataFrame:

@@ -85,6 +85,17 @@ def test_null_pixel_is_out_of_range(spark):
     assert {r.image_id: r.reason for r in validate(df).collect()} == {1: "range", 2: None}
 
 
+def test_copies_of_images(spark):
+    # Made-up images: 2, 5 and 7 are alike; 8 has their pixels but another size; 3 and 4 have none.
+    rows = [(7, 1, 2, [1, 2]), (2, 1, 2, [1, 2]), (5, 2, 1, [1, 2]), (8, 3, 1, [1, 2]), (6, 1, 2, [12, 0]), (3, 1, 2, None), (4, 1, 2, None),
+            (None, 1, 2, [1, 2]), (9, 1, 1, [12]), (1, 0, 0, [])]
+    df = spark.createDataFrame(rows, "image_id long, width int, height int, pixels array<smallint>").withColumn("source", F.lit("s"))
+    checked = validate(df)
+    assert sorted(((r.image_id, r.dup_of) for r in checked.collect() if r.dup_of), key=str) == [(5, 2), (7, 2)]
+    assert checked.count() == len(rows) and {r.image_id: r.reason for r in checked.collect()}[8] == "length"
+    assert "Exchange hashpartitioning" not in checked._jdf.queryExecution().executedPlan().toString()  # few copies move no pixels
+
+
 def test_first_trees_are_a_forest(spark):
     rows = [(float(i % 3), Vectors.dense([i % 3 + (i * 7 % 5) / 3, i % 11])) for i in range(300)]
     data = spark.createDataFrame(rows, ["label", "features"])
